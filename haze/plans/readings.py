@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haze.operators import alerts, locations, readings, trends
+from haze.operators import alerts, locations, points, readings, trends
 from haze.sources.tables import read_table
 
 
@@ -89,3 +89,18 @@ def select_catalog_locations(spark: SparkSession, data_dir: str, catalog: str =
     return locations.select_catalog_locations(
         require_complete(spark, data_dir), read_table(spark, data_dir, "catalogs"),
         catalog, country)
+
+
+def to_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.to_points(require_complete(spark, data_dir))
+
+
+def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.line_protocol(to_points(spark, data_dir))
+
+
+def upsert_points_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of a point store fed the topic in broker order."""
+    pts = points.to_points(_complete_records(spark, data_dir),
+                           carry=("broker_time", "partition", "offset"))
+    return points.upsert_points(pts, ("broker_time", "partition", "offset"))
