@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from haze.functions.aqi import alert_columns, band
 from haze.functions.keys import with_location_key
 from haze.functions.numeric import seconds_between
+from haze.functions.times import utc_date, utc_floor
 
 ORDER = ("event_time", "partition", "offset")
 LOCATION = ("country", "city")
@@ -56,7 +57,7 @@ def alert_changes(readings: DataFrame, bucket: str = "day") -> DataFrame:
     """
     keyed = (_rekey(readings)
              .select(*LOCATION, *ORDER, "aqi", band(F.col("aqi")).alias("band"))
-             .withColumn("bucket", F.date_trunc(bucket, "event_time")))
+             .withColumn("bucket", utc_floor(F.col("event_time"), bucket)))
     in_bucket = Window.partitionBy(*LOCATION, "bucket").orderBy(*ORDER)
     ranked = keyed.withColumns({
         "prev_in_bucket": F.lag("band").over(in_bucket),
@@ -81,7 +82,7 @@ def daily_alert_counts(readings: DataFrame) -> DataFrame:
     def n(name):
         return F.count(F.when(b == name, 1))
 
-    per_spelling = (readings.withColumn("date", F.to_date("event_time"))
+    per_spelling = (readings.withColumn("date", utc_date(F.col("event_time")))
                     .groupBy(*LOCATION, "date")
                     .agg(F.count(F.lit(1)).alias("readings"), n("Good").alias("good"),
                          n("Moderate").alias("moderate"), n("Unhealthy").alias("unhealthy")))

@@ -54,12 +54,11 @@ def decode_payload(value: Column) -> Column:
                   F.from_json(_text(value), PAYLOAD_SCHEMA))
 
 
-def decode_records(messages: DataFrame) -> DataFrame:
-    """Every distinct topic record, decoded, with broker_time and the raw value.
+def decode_stream(messages: DataFrame) -> DataFrame:
+    """Decode records as they come, copies included; usable on streams.
 
-    The payload is parsed once per record (``inline`` keeps the optimizer from
-    copying the parse into every later filter), and copies of a record are
-    removed after decoding, so only narrow decoded rows are shuffled.
+    The payload is parsed once per record: ``inline`` keeps the optimizer
+    from copying the parse into every later filter on a decoded field.
     """
     parsed = messages.select(
         "topic", "partition", "offset",
@@ -67,12 +66,20 @@ def decode_records(messages: DataFrame) -> DataFrame:
         "value",
         F.inline(F.array(decode_payload(F.col("value")))),
     )
-    decoded = parsed.select(
+    return parsed.select(
         "topic", "partition", "offset", "broker_time", "value",
         timestamp_from_seconds(F.col("timestamp")).alias("event_time"),
         *MEASURES, "city", "country", "aqi",
     )
-    return decoded.dropDuplicates(list(RECORD_ID))
+
+
+def decode_records(messages: DataFrame) -> DataFrame:
+    """Every distinct topic record, decoded, with broker_time and the raw value.
+
+    Copies of a record are removed after decoding, so only narrow decoded
+    rows are shuffled (unused columns such as the raw value are pruned).
+    """
+    return decode_stream(messages).dropDuplicates(list(RECORD_ID))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

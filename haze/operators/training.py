@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from haze.functions.draws import normal
 from haze.functions.numeric import present
+from haze.functions.times import utc_timestamp
 
 # Model input order; the target, PM2.5, is last (position 3).
 FEATURES = ("co", "temperature", "humidity", "pm25")
@@ -33,8 +34,7 @@ TRAINING_COLUMNS = ("row_no", "station", "event_time", *FEATURES)
 def read_training_table(station_hours: DataFrame) -> DataFrame:
     """One row per distinct row_no, with the UTC hour as ``event_time``."""
     rows = station_hours.dropDuplicates(["row_no"])
-    event_time = F.try_make_timestamp(F.col("year"), F.col("month"), F.col("day"),
-                                      F.col("hour"), F.lit(0), F.lit(0))
+    event_time = utc_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
     return rows.select("row_no", "station", event_time.alias("event_time"), *FEATURES)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from haze.functions.keys import with_location_key
 from haze.functions.numeric import present
+from haze.functions.times import utc_date, utc_floor, utc_step
 
 LOCATION = ("country", "city")
 TREND_MEASURES = ("pm25", "pm10", "co", "temperature", "humidity", "aqi")
@@ -28,7 +29,7 @@ def trend_rollup(readings: DataFrame, unit: str) -> DataFrame:
     readings, and count, mean, min and max of each measure over its present
     (non-null, non-NaN) values.
     """
-    start = F.date_trunc(unit, "event_time")
+    start = utc_floor(F.col("event_time"), unit)
     base = readings.filter(F.col("event_time").isNotNull()).withColumn("window_start", start)
     partial = []
     for m in TREND_MEASURES:
@@ -48,7 +49,7 @@ def trend_rollup(readings: DataFrame, unit: str) -> DataFrame:
 
 def trend_columns(unit: str) -> list[Column]:
     """Final trend columns from merged partial statistics (``<m>_n/_s/_lo/_hi``)."""
-    cols = [(F.col("window_start") + F.expr(f"INTERVAL 1 {unit.upper()}")).alias("window_end"),
+    cols = [utc_step(F.col("window_start"), unit).alias("window_end"),
             F.col("readings").cast("long").alias("readings")]
     for m in TREND_MEASURES:
         n = F.col(f"{m}_n").cast("long")
@@ -83,7 +84,7 @@ def pm25_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def distinct_locations_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct locations reporting each UTC day (HyperLogLog++)."""
     keyed = with_location_key(readings.filter(F.col("event_time").isNotNull()))
-    return keyed.groupBy(F.to_date("event_time").alias("date")).agg(
+    return keyed.groupBy(utc_date(F.col("event_time")).alias("date")).agg(
         F.approx_count_distinct(F.struct(*LOCATION), rsd).alias("locations"))
 
 
