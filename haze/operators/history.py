@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from haze.functions.aqi import alert_columns
 from haze.functions.keys import with_location_key
 from haze.functions.numeric import present, timestamp_from_seconds
+from haze.operators.readings import READING_FIELDS, encode_value
 
 LOCATION = ("country", "city")
 RECORD_MEASURES = ("pm25", "pm10", "co", "temperature", "humidity")
@@ -258,3 +259,18 @@ def merge_series(history: DataFrame) -> DataFrame:
     merged = history.groupBy(*LOCATION, "record_time").agg(winner.alias("w"))
     return merged.select(*LOCATION, "record_time", *[F.col(f"w.{c}").alias(c) for c in SERIES_FIELDS],
                          F.col("w.fetched_at").alias("fetched_at"))
+
+
+TOPIC = "air_quality"
+
+
+def reply_messages(responses: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """(fetch_id, key, topic, value): the reading message of every accepted reply.
+
+    The value is the reply's head reading as UTF-8 JSON with all nine keys;
+    readings are sent without a key.
+    """
+    heads = head_readings(accepted_responses(split_responses(responses)))
+    value = encode_value(F.col("event_time"), {n: F.col(n) for n in READING_FIELDS})
+    return heads.select("fetch_id", F.lit(None).cast("binary").alias("key"),
+                        F.lit(topic).alias("topic"), value.alias("value"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haze.operators import history, locations
+from haze.operators import history, locations, points, readings
 from haze.sources.tables import read_table
 
 HISTORY_COLUMNS = ("fetch_id", "country", "city", "pos", "record_time", "aqi", "pm25", "pm10",
@@ -85,3 +86,14 @@ def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_gazetteer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.catalog_gazetteer_gaps(read_table(spark, data_dir, "catalogs"),
                                             read_table(spark, data_dir, "gazetteer"))
+
+
+def end_to_end_points_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies → reading messages → decode → completeness check → points, in one run."""
+    msgs = history.reply_messages(read_table(spark, data_dir, "responses"))
+    as_records = msgs.select("fetch_id", "key", "value", "topic",
+                             F.lit(0).alias("partition"), F.col("fetch_id").alias("offset"),
+                             F.lit(None).cast("timestamp").alias("timestamp"))
+    decoded = readings.require_complete(readings.decode_stream(as_records))
+    pts = points.to_points(decoded, carry=("offset",))
+    return pts.withColumnRenamed("offset", "fetch_id")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haze.operators import alerts, locations, points, readings, trends
+from haze.session import scratch_path
+from haze.sources import jdbc
+from haze.sources.quarantine import write_quarantine
 from haze.sources.tables import read_table
 
 
@@ -104,3 +109,23 @@ def upsert_points_store(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = points.to_points(_complete_records(spark, data_dir),
                            carry=("broker_time", "partition", "offset"))
     return points.upsert_points(pts, ("broker_time", "partition", "offset"))
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records with their first failure reason, stored in a quarantine table."""
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(readings.quarantine(_records(spark, data_dir)), path)
+    return spark.read.parquet(path).select("topic", "partition", "offset", "broker_time",
+                                           "reason", "missing", "value")
+
+
+def append_aqi_log(spark: SparkSession, data_dir: str, url: str | None = None,
+                   table: str = "air_quality") -> DataFrame:
+    """Append the AQI log rows of all complete readings to a relational table.
+
+    Without ``url`` the rows go to a fresh in-memory Derby database inside
+    this Spark process, which only a local session can see.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:aqi_{uuid.uuid4().hex[:12]};create=true"
+    return jdbc.append_aqi_log(require_complete(spark, data_dir), url, table)

@@ -10,27 +10,16 @@ stored twice or replayed after a failure, are skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from haze.operators.history import accepted_responses, head_readings, split_responses
-from haze.operators.readings import READING_FIELDS, encode_value
+from haze.operators.history import reply_messages
 from haze.sources import store
-from haze.sources.topic import TOPIC
 
 LOG_COLUMNS = ("fetch_id", "key", "topic", "value")
 
 
-def messages_for_replies(responses: DataFrame, topic: str = TOPIC) -> DataFrame:
-    """(fetch_id, key, topic, value) for every accepted reply among ``responses``."""
-    heads = head_readings(accepted_responses(split_responses(responses)))
-    value = encode_value(F.col("event_time"), {n: F.col(n) for n in READING_FIELDS})
-    return heads.select("fetch_id", F.lit(None).cast("binary").alias("key"),
-                        F.lit(topic).alias("topic"), value.alias("value"))
-
-
 def publish_batch(batch: DataFrame, topic_sink: str, log_path: str) -> None:
     spark = batch.sparkSession
-    msgs = messages_for_replies(batch).persist()
+    msgs = reply_messages(batch).persist()
     try:
         if store.exists(spark, log_path):
             done = spark.read.parquet(log_path).select("fetch_id")
