@@ -128,3 +128,61 @@ def band(aqi):
 
 def present(x) -> bool:
     return x is not None and not (isinstance(x, float) and math.isnan(x))
+
+
+def split_reply(r: dict):
+    """(reject_reason, data list or None) of one stored fetch."""
+    if r["latitude"] is None or r["longitude"] is None:
+        return "unresolved", None
+    if r["status"] is None:
+        return "no_reply", None
+    if r["status"] != 200:
+        return f"http_{r['status']}", None
+    body = r["body"]
+    try:
+        obj = json.loads(body) if body is not None else None
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return "bad_body", None
+    data = obj.get("data")
+    if not isinstance(data, list):
+        return "no_data", None
+    if not data:
+        return "empty_data", None
+    return None, data
+
+
+def record(item) -> dict:
+    obj = item if isinstance(item, dict) else {}
+    ts = _num(obj, "ts")
+    rt = micros_to_ts(math.floor(ts * 1e6 + 0.5)) if ts is not None and math.isfinite(ts) else None
+    out = {"record_time": rt, "aqi": _int(obj, "aqi")}
+    for k in ("pm25", "pm10", "co", "temperature", "humidity"):
+        out[k] = _num(obj, k)
+    out["present"] = sorted(obj.keys())
+    return out
+
+
+def replies(data_dir: str) -> dict[int, dict]:
+    """{fetch_id: stored fetch with reject_reason and parsed records}."""
+    out = {}
+    for r in table(data_dir, "responses"):
+        if r["fetch_id"] in out:
+            continue
+        reason, data = split_reply(r)
+        r = dict(r, reject_reason=reason,
+                 records=[dict(record(x), pos=i) for i, x in enumerate(data or [])])
+        out[r["fetch_id"]] = r
+    return out
+
+
+def current_replies(data_dir: str) -> dict[tuple, dict]:
+    best = {}
+    for r in replies(data_dir).values():
+        k = location_key(r)
+        if r["reject_reason"] is None and k:
+            if k not in best or (r["fetched_at"], r["fetch_id"]) > (best[k]["fetched_at"],
+                                                                     best[k]["fetch_id"]):
+                best[k] = r
+    return best
