@@ -49,13 +49,15 @@ def split_responses(responses: DataFrame) -> DataFrame:
     JSON texts (``items``) for the later per-reply steps.
     """
     body = F.col("body")
-    keys = _body_keys(body)
-    items = F.from_json(body, "data array<string>")["data"]
+    # The top level as a map of raw JSON texts: null unless the body is an
+    # object. Bare NaN tokens are accepted, as the service's clients do.
+    top = F.from_json(body, "map<string,string>")
+    items = F.from_json(top["data"], "array<string>")
     reason = (F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("unresolved"))
               .when(F.col("status").isNull(), F.lit("no_reply"))
               .when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
-              .when(body.isNull() | keys.isNull(), F.lit("bad_body"))
-              .when(~F.array_contains(keys, "data") | items.isNull(), F.lit("no_data"))
+              .when(body.isNull() | top.isNull(), F.lit("bad_body"))
+              .when(~F.map_contains_key(top, "data") | items.isNull(), F.lit("no_data"))
               .when(F.size(items) == 0, F.lit("empty_data")))
     fetches = responses.dropDuplicates(["fetch_id"])
     return fetches.select(
