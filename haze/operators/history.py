@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 from haze.functions.aqi import alert_columns
 from haze.functions.keys import with_location_key
 from haze.functions.numeric import present, timestamp_from_seconds
+from haze.functions.times import utc_date
 from haze.operators.readings import READING_FIELDS, encode_value
+from haze.sources.upsert import upsert
 
 LOCATION = ("country", "city")
 RECORD_MEASURES = ("pm25", "pm10", "co", "temperature", "humidity")
@@ -67,6 +69,12 @@ def split_responses(responses: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("reject_reason").isNull())
 
 
+def write_split(split: DataFrame, out: str) -> None:
+    """Write sorted fetches in one pass as two outputs, ``outcome=accepted`` and ``outcome=rejected``."""
+    outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
+    split.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out)
+
+
 def accepted_responses(split: DataFrame) -> DataFrame:
     """Accepted replies with their records parsed into ``records`` (array of structs)."""
     return split.filter("accepted").withColumn("records", parse_records(F.col("items"))) \
@@ -263,6 +271,24 @@ def merge_series(history: DataFrame) -> DataFrame:
                          F.col("w.fetched_at").alias("fetched_at"))
 
 
+SERIES_COLUMNS = ("country", "city", "record_time", *SERIES_FIELDS)
+
+
+def upsert_series(spark, table: str, accepted: DataFrame) -> list:
+    """Upsert the hourly records of accepted replies into a series table.
+
+    Keyed by (country, city, record_time) and partitioned by the UTC date of
+    the hour. A stored hour is replaced when a newer fetch holds it; within
+    the new replies the newest fetch, then the lowest position, wins.
+    """
+    history = with_location_key(explode_history(accepted)).filter(
+        F.col("record_time").isNotNull())
+    rows = history.select(*LOCATION, "record_time", *SERIES_FIELDS, "fetched_at",
+                          utc_date(F.col("record_time")).alias("date"))
+    rank = [F.col("fetched_at"), F.col("fetch_id"), -F.col("pos")]
+    return upsert(spark, table, rows, (*LOCATION, "record_time"), rank)
+
+
 TOPIC = "air_quality"
 
 

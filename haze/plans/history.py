@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haze.operators import history, locations, points, readings
+from haze.session import scratch_path
+from haze.sources import service
 from haze.sources.tables import read_table
 
 HISTORY_COLUMNS = ("fetch_id", "country", "city", "pos", "record_time", "aqi", "pm25", "pm10",
@@ -24,9 +26,20 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.current_responses(_accepted(spark, data_dir))
 
 
-def split_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split(spark, data_dir).select(
-        "fetch_id", "country", "city", "fetched_at", "accepted", "reject_reason")
+SPLIT_COLUMNS = ("fetch_id", "country", "city", "fetched_at", "accepted", "reject_reason")
+
+
+def split_responses(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Sort fetches into accepted and rejected, writing them as two outputs.
+
+    One pass writes ``<out>/outcome=accepted`` (with each reply's list of
+    records, for the later steps) and ``<out>/outcome=rejected`` (with the
+    reason). Without ``out`` a fresh folder under the shared checkpoint root
+    is used. Returns the sorted fetches, read back from both outputs.
+    """
+    out = out or scratch_path(spark, "split-responses")
+    history.write_split(_split(spark, data_dir), out)
+    return spark.read.parquet(out).select(*SPLIT_COLUMNS)
 
 
 def explode_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +86,42 @@ def location_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.location_dashboard(_current(spark, data_dir))
 
 
-def merge_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = history.merge_history_series(_accepted(spark, data_dir))
-    return merged.drop("fetched_at")
+def merge_history_series(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all accepted replies into the stored hourly series table and return it.
+
+    Each location and hour keeps the record of the newest fetch holding it;
+    the table is partitioned by UTC date of the hour and only the dates the
+    replies touch are rewritten. Without ``table`` a fresh table is made under
+    the shared checkpoint root.
+    """
+    table = table or scratch_path(spark, "history-series")
+    history.upsert_series(spark, table, _accepted(spark, data_dir))
+    return spark.read.parquet(table).select(*history.SERIES_COLUMNS)
+
+
+def catalog_requests(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
+    """The locations to fetch: every catalogued location (or one catalogue's), with coordinates.
+
+    Names are key text; coordinates come from the gazetteer and are null for
+    a location it does not know or places ambiguously.
+    """
+    listed = locations.catalog_locations(read_table(spark, data_dir, "catalogs"), catalog)
+    return locations.geocode(listed.select("country", "city"),
+                             read_table(spark, data_dir, "gazetteer")).drop("matches")
+
+
+def fetch_history(spark: SparkSession, data_dir: str, make_transport, out: str | None = None,
+                  catalog: str | None = None, max_attempts: int = service.MAX_ATTEMPTS,
+                  retry_wait_s: float = service.RETRY_WAIT_S, tasks: int | None = None) -> DataFrame:
+    """Fetch every catalogued location's history once and store the envelope rows.
+
+    ``make_transport`` builds the client of the history service in each task.
+    Without ``out`` the rows go to a fresh folder under the shared checkpoint root.
+    """
+    out = out or scratch_path(spark, "responses")
+    fetched = service.fetch_history(catalog_requests(spark, data_dir, catalog), make_transport,
+                                    max_attempts, retry_wait_s, tasks, run_id=out)
+    return service.store_fetches(fetched, out)
 
 
 def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:

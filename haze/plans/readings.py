@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haze.operators import alerts, locations, points, readings, trends
 from haze.session import scratch_path
-from haze.sources import jdbc
+from haze.sources import jdbc, linestore
 from haze.sources.quarantine import write_quarantine
 from haze.sources.tables import read_table
 
@@ -100,15 +101,41 @@ def to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.to_points(require_complete(spark, data_dir))
 
 
-def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
-    return points.line_protocol(to_points(spark, data_dir))
+def export_line_protocol(spark: SparkSession, data_dir: str, store_folder: str | None = None,
+                         batch_size: int = linestore.DEFAULT_BATCH) -> DataFrame:
+    """Render every point as line protocol and send the lines to a store in batches.
 
+    Without ``store_folder`` the batches go to a fresh folder under the shared
+    checkpoint root, standing in for the store's write endpoint.
+    """
+    lines = points.line_protocol(to_points(spark, data_dir))
+    folder = store_folder or scratch_path(spark, "line-store")
+    linestore.send_all(lines, linestore.folder_writer(folder), batch_size)
+    return lines
+
+
+# Broker order of the topic's records: the order in which a store receives their points.
+BROKER_ORDER = ("broker_time", "partition", "offset")
 
-def upsert_points_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final state of a point store fed the topic in broker order."""
-    pts = points.to_points(_complete_records(spark, data_dir),
-                           carry=("broker_time", "partition", "offset"))
-    return points.upsert_points(pts, ("broker_time", "partition", "offset"))
+
+def upsert_points_store(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                        batch_days: int = 7) -> DataFrame:
+    """Replay the topic into a point store in broker order and return the store's final state.
+
+    Records are merged into the store in write batches of ``batch_days`` of
+    broker time, oldest first; each batch's points replace stored points of
+    the same identity. Without ``store_path`` a fresh store is made under the
+    shared checkpoint root.
+    """
+    store_path = store_path or scratch_path(spark, "point-store")
+    pts = points.to_points(_complete_records(spark, data_dir), carry=BROKER_ORDER)
+    step = batch_days * 86_400
+    batch_no = F.floor(F.unix_seconds("broker_time") / F.lit(step))
+    for n in sorted(r[0] for r in pts.select(batch_no).distinct().collect()):
+        start, end = F.timestamp_seconds(F.lit(n * step)), F.timestamp_seconds(F.lit((n + 1) * step))
+        batch = pts.filter((F.col("broker_time") >= start) & (F.col("broker_time") < end))
+        points.merge_into_store(spark, store_path, batch, BROKER_ORDER)
+    return spark.read.parquet(store_path).select(*points.POINT_COLUMNS)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
