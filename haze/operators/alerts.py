@@ -15,6 +15,7 @@ from haze.functions.aqi import alert_columns, band
 from haze.functions.keys import with_location_key
 from haze.functions.numeric import seconds_between
 from haze.functions.times import utc_date, utc_floor
+from haze.session import checkpoint_root
 
 ORDER = ("event_time", "partition", "offset")
 LOCATION = ("country", "city")
@@ -99,13 +100,18 @@ def location_freshness(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.max("event_time").alias("last_event_time"),
         F.max("broker_time").alias("last_broker_time"))
+    # One row per spelling: stored once so the topic is scanned once for both uses.
+    checkpoint_root(readings.sparkSession)
+    per_spelling = per_spelling.checkpoint()
     per_location = _rekey(per_spelling).groupBy(*LOCATION).agg(
         F.sum("readings").alias("readings"),
         F.max("last_event_time").alias("last_event_time"),
         F.max("last_broker_time").alias("last_broker_time"))
-    newest = per_location.select(F.max("last_event_time")).scalar()
+    # The newest reading overall, rows without a usable location included;
+    # one number, taken from the small per-spelling summary.
+    newest = per_spelling.select(F.max("last_event_time")).scalar()
     return per_location.withColumn(
-        "lag_seconds", seconds_between(newest, F.col("last_event_time")))
+        "lag_seconds", seconds_between(F.lit(newest).cast("timestamp"), F.col("last_event_time")))
 
 
 def late_readings(readings: DataFrame, delay_seconds: float = 3600.0) -> DataFrame:
