@@ -48,13 +48,15 @@ def current_alerts(readings: DataFrame) -> DataFrame:
         *[c.alias(n) for n, c in alert_columns("r.aqi").items()])
 
 
-def alert_changes(readings: DataFrame, bucket: str = "day") -> DataFrame:
+def alert_changes(readings: DataFrame, bucket: str = "hour") -> DataFrame:
     """Readings at which a location's band differs from its previous reading's.
 
     The ordered pass is split into time buckets per location, so a busy
     location spreads over many tasks: the previous band inside a bucket comes
     from ``lag``, and the first reading of a bucket takes the last band of the
-    location's preceding non-empty bucket from a small per-bucket summary.
+    location's preceding non-empty bucket. Bucket ends are read off the same
+    windowed rows, so the topic is scanned and shuffled once (the second use
+    reuses the shuffle), and only one small row per bucket moves again.
     """
     keyed = (_rekey(readings)
              .select(*LOCATION, *ORDER, "aqi", band(F.col("aqi")).alias("band"))
@@ -62,15 +64,15 @@ def alert_changes(readings: DataFrame, bucket: str = "day") -> DataFrame:
     in_bucket = Window.partitionBy(*LOCATION, "bucket").orderBy(*ORDER)
     ranked = keyed.withColumns({
         "prev_in_bucket": F.lag("band").over(in_bucket),
-        "first_in_bucket": F.row_number().over(in_bucket) == 1,
+        "last_in_bucket": F.lead(F.lit(True)).over(in_bucket).isNull(),
     })
-    ends = keyed.groupBy(*LOCATION, "bucket").agg(
-        F.max_by("band", F.struct(*ORDER)).alias("last_band"))
+    ends = ranked.filter("last_in_bucket").select(*LOCATION, "bucket", "band")
     carry = ends.select(
         *LOCATION, "bucket",
-        F.lag("last_band").over(Window.partitionBy(*LOCATION).orderBy("bucket")).alias("carry"))
+        F.lag("band").over(Window.partitionBy(*LOCATION).orderBy("bucket")).alias("carry"))
     joined = ranked.join(carry, [*LOCATION, "bucket"], "left")
-    previous = F.when(F.col("first_in_bucket"), F.col("carry")).otherwise(F.col("prev_in_bucket"))
+    previous = F.when(F.col("prev_in_bucket").isNull(), F.col("carry")) \
+        .otherwise(F.col("prev_in_bucket"))
     return (joined.withColumn("previous_band", previous)
             .filter(~F.col("band").eqNullSafe(F.col("previous_band")))
             .select(*LOCATION, *ORDER, "aqi", "band", "previous_band"))

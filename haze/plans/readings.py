@@ -122,18 +122,21 @@ def upsert_points_store(spark: SparkSession, data_dir: str, store_path: str | No
                         batch_days: int = 7) -> DataFrame:
     """Replay the topic into a point store in broker order and return the store's final state.
 
-    Records are merged into the store in write batches of ``batch_days`` of
-    broker time, oldest first; each batch's points replace stored points of
-    the same identity. Without ``store_path`` a fresh store is made under the
-    shared checkpoint root.
+    The topic is decoded once into incoming points, staged by write batch
+    (``batch_days`` of broker time each). Batches are then merged into the
+    store oldest first; a batch's points replace stored points of the same
+    identity and only the dates a batch touches are rewritten. Without
+    ``store_path`` a fresh store is made under the shared checkpoint root.
     """
     store_path = store_path or scratch_path(spark, "point-store")
-    pts = points.to_points(_complete_records(spark, data_dir), carry=BROKER_ORDER)
+    incoming = scratch_path(spark, "incoming-points")
     step = batch_days * 86_400
-    batch_no = F.floor(F.unix_seconds("broker_time") / F.lit(step))
-    for n in sorted(r[0] for r in pts.select(batch_no).distinct().collect()):
-        start, end = F.timestamp_seconds(F.lit(n * step)), F.timestamp_seconds(F.lit((n + 1) * step))
-        batch = pts.filter((F.col("broker_time") >= start) & (F.col("broker_time") < end))
+    pts = points.to_points(_complete_records(spark, data_dir), carry=BROKER_ORDER)
+    pts.withColumn("batch", F.floor(F.unix_seconds("broker_time") / F.lit(step))) \
+        .write.partitionBy("batch").parquet(incoming)
+    staged = spark.read.parquet(incoming)
+    for n in sorted(r[0] for r in staged.select("batch").distinct().collect()):
+        batch = staged.filter(F.col("batch") == n).drop("batch")
         points.merge_into_store(spark, store_path, batch, BROKER_ORDER)
     return spark.read.parquet(store_path).select(*points.POINT_COLUMNS)
 
