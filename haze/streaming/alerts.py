@@ -42,13 +42,34 @@ def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFra
                              "partition": best[1], "offset": best[2], "aqi": best[3]}])
 
 
+ORDER_COLUMNS = ["event_us", "partition", "offset"]
+
+
+def _newest_in_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each location's newest row among one input partition's rows (no shuffle).
+
+    Run before the stateful step, so a location that sends very many readings
+    in one micro-batch crosses the shuffle as one row per input partition.
+    """
+    best = None
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        both = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+        both = both.sort_values(ORDER_COLUMNS, kind="stable")
+        best = both.drop_duplicates(["country", "city"], keep="last")
+    if best is not None:
+        yield best
+
+
 def alert_updates(complete_readings: DataFrame) -> DataFrame:
     """Stream of alert changes: one row each time a location's newest reading moves on."""
     ship_package(complete_readings.sparkSession)
     keyed = with_location_key(complete_readings).select(
         "country", "city", F.unix_micros("event_time").alias("event_us"), "partition", "offset",
         "aqi")
-    latest = keyed.groupBy("country", "city").applyInPandasWithState(
+    reduced = keyed.mapInPandas(_newest_in_partition, LATEST_SCHEMA)
+    latest = reduced.groupBy("country", "city").applyInPandasWithState(
         _advance, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return latest.select("country", "city", F.timestamp_micros("event_us").alias("event_time"),
                          "partition", "offset", "aqi", *alert_columns("aqi").values()) \
