@@ -137,7 +137,7 @@ def upsert_points_store(spark: SparkSession, data_dir: str, store_path: str | No
     staged = spark.read.parquet(incoming)
     for n in sorted(r[0] for r in staged.select("batch").distinct().collect()):
         batch = staged.filter(F.col("batch") == n).drop("batch")
-        points.merge_into_store(spark, store_path, batch, BROKER_ORDER)
+        points.merge_into_store(spark, store_path, batch, BROKER_ORDER, stage=False)
     return spark.read.parquet(store_path).select(*points.POINT_COLUMNS)
 
 
