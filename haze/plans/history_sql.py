@@ -20,7 +20,11 @@ def _usable(country: str, city: str) -> str:
 
 # Distinct fetches with their reject reason; accepted ones exploded into records.
 SPLIT_CTES = """
-fetches AS (SELECT DISTINCT ON (fetch_id) * FROM responses),
+fetches AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, country, city, latitude, longitude,
+         make_timestamp(epoch_us(fetched_at)) AS fetched_at, status, attempts, body, error
+  FROM responses
+),
 judged AS (
   SELECT *, CASE
       WHEN latitude IS NULL OR longitude IS NULL THEN 'unresolved'
