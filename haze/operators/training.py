@@ -31,6 +31,18 @@ CHUNK_ROWS = 8192
 TRAINING_COLUMNS = ("row_no", "station", "event_time", *FEATURES)
 
 
+def select_features(df: DataFrame, keys=("station",), order=("event_time", "row_no")) -> DataFrame:
+    """Keys, order columns and the four features in model order; the target is last.
+
+    Fails with the names of any missing columns rather than a generic error.
+    """
+    wanted = [*keys, *order, *FEATURES]
+    missing = [c for c in wanted if c not in df.columns]
+    if missing:
+        raise ValueError(f"training input lacks column(s): {', '.join(missing)}")
+    return df.select(*wanted)
+
+
 def read_training_table(station_hours: DataFrame) -> DataFrame:
     """One row per distinct row_no, with the UTC hour as ``event_time``."""
     rows = station_hours.dropDuplicates(["row_no"])

@@ -85,3 +85,26 @@ def test_simulated_co_statistics_and_repeatability(spark, data_root):
     kept = filled.filter(~F.col("co_filled")).join(
         jobs.read_training_table(spark, data_dir).select("row_no", F.col("co").alias("raw")), "row_no")
     assert kept.filter(~F.col("co").eqNullSafe(F.col("raw")) & ~F.isnan("co")).count() == 0
+
+
+def test_csv_with_reference_headers_reads_back(spark, small_dir):
+    import os
+
+    from haze.session import scratch_path
+    from haze.sources.csv import read_history_csv
+
+    rows = jobs.read_training_table(spark, small_dir)
+    folder = os.path.join(scratch_path(spark, "test-csv"), "hours")
+    rows.select("row_no", "station", "event_time", "co", F.col("temperature").alias("TEMP"),
+                "humidity", F.col("pm25").alias("pm2.5")) \
+        .write.option("header", True).option("nullValue", "NA").csv(folder)
+    back = read_history_csv(spark, folder)
+    assert set(back.columns) == {"row_no", "station", "event_time", "co", "temperature",
+                                 "humidity", "pm25"}
+    assert back.count() == rows.count()
+    assert back.filter(F.col("pm25").isNull()).count() == rows.filter(F.col("pm25").isNull()).count()
+    picked = training.select_features(back)
+    assert picked.columns[-4:] == ["co", "temperature", "humidity", "pm25"]
+    with pytest.raises(ValueError, match="humidity"):
+        training.select_features(back.drop("humidity"))
+
