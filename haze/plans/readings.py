@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haze.operators import alerts, locations, points, readings, trends
-from haze.session import scratch_path
+from haze.session import checkpoint_root, scratch_path
 from haze.sources import jdbc, linestore
 from haze.sources.quarantine import write_quarantine
 from haze.sources.tables import read_table
@@ -108,7 +108,9 @@ def export_line_protocol(spark: SparkSession, data_dir: str, store_folder: str |
     Without ``store_folder`` the batches go to a fresh folder under the shared
     checkpoint root, standing in for the store's write endpoint.
     """
-    lines = points.line_protocol(to_points(spark, data_dir))
+    checkpoint_root(spark)
+    # Rendered once and stored, so sending and returning the lines decode the topic once.
+    lines = points.line_protocol(to_points(spark, data_dir)).checkpoint()
     folder = store_folder or scratch_path(spark, "line-store")
     linestore.send_all(lines, linestore.folder_writer(folder), batch_size)
     return lines
