@@ -25,7 +25,7 @@ fetches AS (
          make_timestamp(epoch_us(fetched_at)) AS fetched_at, status, attempts, body, error
   FROM responses
 ),
-judged AS (
+outcomes AS (
   SELECT *, CASE
       WHEN latitude IS NULL OR longitude IS NULL THEN 'unresolved'
       WHEN status IS NULL THEN 'no_reply'
@@ -36,7 +36,7 @@ judged AS (
     END AS reject_reason
   FROM fetches
 ),
-accepted AS (SELECT * FROM judged WHERE reject_reason IS NULL)"""
+accepted AS (SELECT * FROM outcomes WHERE reject_reason IS NULL)"""
 
 HISTORY_CTES = f"""{SPLIT_CTES},
 items AS (
@@ -91,7 +91,7 @@ HISTORY_COLUMNS = ("fetch_id, country, city, pos, record_time, aqi, pm25, pm10,
 
 SPLIT_RESPONSES = f"""WITH {SPLIT_CTES}
 SELECT fetch_id, country, city, fetched_at, reject_reason IS NULL AS accepted, reject_reason
-FROM judged"""
+FROM outcomes"""
 
 EXPLODE_HISTORY = f"WITH {HISTORY_CTES} SELECT {HISTORY_COLUMNS} FROM history"
 
@@ -116,7 +116,7 @@ FROM history WHERE pos = 0"""
 FETCH_OUTCOMES = f"""WITH {SPLIT_CTES},
 keyed AS (
   SELECT * FROM (
-    SELECT *, {key_text('country')} AS k_country, {key_text('city')} AS k_city FROM judged
+    SELECT *, {key_text('country')} AS k_country, {key_text('city')} AS k_city FROM outcomes
   ) WHERE {_usable('k_country', 'k_city')}
 )
 SELECT k_country AS country, k_city AS city, count(*)::BIGINT AS fetches,
@@ -230,11 +230,11 @@ listed AS (
     SELECT catalog, {key_text('country')} AS k_country, {key_text('city')} AS k_city FROM pairs
   ) WHERE {_usable('k_country', 'k_city')}
 ),
-judged AS (
+outcomes AS (
   SELECT l.catalog, l.k_country AS country, l.k_city AS city,
          CASE WHEN p.place_rows IS NULL THEN 'missing'
               WHEN p.matches = 0 THEN 'no_coordinates'
               WHEN p.pairs > 1 THEN 'ambiguous' END AS reason
   FROM listed l LEFT JOIN places p USING (k_country, k_city)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL"""
+SELECT * FROM outcomes WHERE reason IS NOT NULL"""

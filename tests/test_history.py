@@ -83,7 +83,8 @@ def test_dashboard_queries(spark, any_dir):
         assert s["oldest_time"] == recs[-1]["record_time"]
         assert alerts[k]["aqi"] == recs[0]["aqi"]
         assert alerts[k]["band"] == brute.band(recs[0]["aqi"])
-        has = lambda name: any(name in x["present"] for x in recs)
+        def has(name, recs=recs):
+            return any(name in x["present"] for x in recs)
         assert dash[k]["can_forecast"] == (has("pm10") and has("co"))
     preview = jobs.preview_history(spark, any_dir).collect()
     assert len(preview) == sum(min(5, len(r["records"])) for r in current.values())
@@ -130,7 +131,8 @@ def test_check_columns_and_outcomes(spark, any_dir):
     accepted = {f: r for f, r in reps.items() if r["reject_reason"] is None}
     assert set(flags) == set(accepted)
     for f, r in accepted.items():
-        has = lambda name: any(name in x["present"] for x in r["records"])
+        def has(name, r=r):
+            return any(name in x["present"] for x in r["records"])
         assert flags[f]["has_pm10"] == has("pm10") and flags[f]["has_aqi"] == has("aqi")
         assert flags[f]["can_forecast"] == (has("pm10") and has("co"))
     outcomes = jobs.fetch_outcomes(spark, any_dir).collect()
