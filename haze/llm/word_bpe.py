@@ -7,32 +7,36 @@
 3. Each block puts the ids in place of the word numbers, by position.
 
 Words and numbers travel packed, a block and bucket at a time, so the shuffle
-moves about one byte for every byte of text. Decoding looks ids up in the
-table of token bytes.
+moves about half a byte for every byte of text. Splitting is cheap beside
+that, so steps 1 and 2 each split the texts instead of storing the positions.
+A block is named by a digest of its documents and words, which ties the two
+together. Decoding looks ids up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haze.llm.pretokens import ragged_take, split
-from haze.llm.tables import documents, slices, staged
+from haze.llm.tables import documents, slices
 from haze.session import ship_package
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-BLOCK_BYTES = 32 << 20  # text whose words share one list
-SLICE_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20  # text whose words share one list
+SLICE_BYTES = 4 << 20
+IDS_AT_ONCE = 1 << 20
 CACHED_WORDS = 300_000
 POSITIONS = -1  # bucket number of the rows that hold documents
 
@@ -70,8 +74,8 @@ def _unpack(data: bytes) -> tuple[np.ndarray, bytes]:
 class _Block:
     """Distinct words of some text and, for each document, its words as numbers."""
 
-    def __init__(self, number: int):
-        self.number, self.bytes = number, 0
+    def __init__(self):
+        self.bytes = 0
         self.words: dict[bytes, int] = {}
         self.keys: list[int] = []
         self.counts: list[np.ndarray] = []
@@ -88,31 +92,38 @@ class _Block:
         self.counts.append(counts)
         self.bytes += piece.column("text").nbytes
 
-    def rows(self, buckets: int) -> Iterator[pa.RecordBatch]:
-        """One row per bucket of words, then the documents; words are numbered in that order."""
+    def rows(self, buckets: int, positions: bool) -> Iterator[pa.RecordBatch]:
+        """One row with the documents, or one per bucket of words; words are numbered in bucket order."""
         words = list(self.words)
         of = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int32, len(words))
         order = np.argsort(of, kind="stable")
         place = np.empty(len(words), np.uint32)
         place[order] = np.arange(len(words), dtype=np.uint32)
+        picks = place[np.concatenate(self.picks)] if len(words) else np.zeros(0, np.uint32)
+        digest = hashlib.blake2b(repr(self.keys).encode(), digest_size=8)
+        digest.update(b"\0".join(words))
+        digest.update(picks)
+        name = int.from_bytes(digest.digest(), "little", signed=True)
+
+        def row(bucket: int, keys: list, counts: list, data: bytes) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([dict(
+                block=name, bucket=bucket, doc_ids=keys, counts=counts, data=data)], _PACKED)
+
+        if positions:
+            yield row(POSITIONS, self.keys, np.concatenate(self.counts).tolist(), _pack(picks))
+            return
         edges = np.searchsorted(of[order], np.arange(buckets + 1))
         for bucket in np.flatnonzero(np.diff(edges)).tolist():
-            some = sorted(words[i] for i in order[edges[bucket]:edges[bucket + 1]])
-            for i, w in enumerate(some, int(edges[bucket])):
-                place[self.words[w]] = i
-            yield self._row(bucket, [], [], _pack(np.fromiter(map(len, some), np.uint32, len(some)), b"".join(some)))
-        picks = place[np.concatenate(self.picks)] if len(words) else np.zeros(0, np.uint32)
-        yield self._row(POSITIONS, self.keys, np.concatenate(self.counts).tolist(), _pack(picks))
-
-    def _row(self, bucket: int, keys: list, counts: list, data: bytes) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(
-            block=self.number, bucket=bucket, doc_ids=keys, counts=counts, data=data)], _PACKED)
+            some = [words[i] for i in order[edges[bucket]:edges[bucket + 1]]]
+            yield row(bucket, [], [], _pack(np.fromiter(map(len, some), np.uint32, len(some)), b"".join(some)))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and ids (array<int>) of every document; null counts as empty text.
 
-    Repeated rows give repeated results; other columns are left out.
+    Repeated rows give repeated results; other columns are left out. ``docs``
+    is read twice and must give the same rows in the same order each time, as
+    stored tables do.
     """
     import pickle
 
@@ -121,17 +132,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.sparkContext.broadcast(pickle.dumps(ranks))  # bounded by the vocabulary
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        block = _Block(first)
+    def to_blocks(batches: Iterator[pa.RecordBatch], positions: bool) -> Iterator[pa.RecordBatch]:
+        block = _Block()
         for batch in batches:
             for piece in slices(batch, "text", SLICE_BYTES):
                 block.add(piece)
                 if block.bytes >= BLOCK_BYTES:
-                    yield from block.rows(buckets)
-                    block = _Block(block.number + 1)
+                    yield from block.rows(buckets, positions)
+                    block = _Block()
         if block.keys:
-            yield from block.rows(buckets)
+            yield from block.rows(buckets, positions)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = _encoding(table.value), {}
@@ -153,21 +163,31 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def in_place(rows: pa.Table) -> pa.Table:
         """One block: its words' ids, in bucket order, put where the documents have the words."""
-        rows = sorted(rows.to_pylist(), key=lambda r: r["bucket"])
-        parts = [_unpack(r["data"]) for r in rows[1:]]
+        parts = {r["bucket"]: r["data"] for r in rows.to_pylist() if r["bucket"] != POSITIONS}
+        parts = [_unpack(parts[bucket]) for bucket in sorted(parts)]
         sizes = np.concatenate([np.zeros(0, np.int64), *(c.astype(np.int64) for c, _ in parts)])
         flat = np.frombuffer(b"".join(ids for _, ids in parts), "<u4").astype(np.int32)
-        picks = _unpack(rows[0]["data"])[0]
-        per_text = np.cumsum(np.concatenate(([0], rows[0]["counts"])).astype(np.int64))
-        ids = ragged_take(flat, np.cumsum(sizes) - sizes, sizes, picks)
-        ends = np.concatenate(([0], np.cumsum(sizes[picks])))[per_text]
-        return pa.table({"doc_id": pa.array(rows[0]["doc_ids"], pa.int64()),
-                         "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))})
-
-    packed = staged(docs.select("doc_id", "text").mapInArrow(to_blocks, PACKED), "bpe-words")
-    words = (packed.filter(F.col("bucket") != POSITIONS).repartition(buckets, "bucket")
-             .mapInArrow(encode_words, PACKED))
-    return (packed.filter(F.col("bucket") == POSITIONS).union(words)
+        starts = np.cumsum(sizes) - sizes
+        out = [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})]
+        for r in rows.filter(pc.equal(rows["bucket"], POSITIONS)).to_pylist():  # more than one if blocks are equal
+            picks = _unpack(r["data"])[0]
+            if len(picks) and picks.max() >= len(sizes):
+                raise ValueError("the documents changed between two reads; store them first")
+            per_text = np.cumsum(np.concatenate(([0], r["counts"])).astype(np.int64))
+            at = 0
+            while at < len(r["doc_ids"]):
+                end = max(at + 1, int(np.searchsorted(per_text, per_text[at] + IDS_AT_ONCE, "right")) - 1)
+                some = picks[per_text[at]:per_text[end]]
+                ends = np.concatenate(([0], np.cumsum(sizes[some])))[per_text[at:end + 1] - per_text[at]]
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ragged_take(flat, starts, sizes, some)))
+                out.append(pa.table({"doc_id": pa.array(r["doc_ids"][at:end], pa.int64()), "ids": ids}))
+                at = end
+        return pa.concat_tables(out)
+
+    texts = docs.select("doc_id", "text")
+    words = (texts.mapInArrow(lambda batches: to_blocks(batches, False), PACKED)
+             .repartition(buckets, "bucket").mapInArrow(encode_words, PACKED))
+    return (texts.mapInArrow(lambda batches: to_blocks(batches, True), PACKED).union(words)
             .groupBy("block").applyInArrow(in_place, "doc_id long, ids array<int>"))
 
 
