@@ -30,7 +30,7 @@ from haze.session import ship_package
 
 WIDTH = 100
 MARK_BYTES = 32
-RUN_WINDOWS = 64
+RUN_WINDOWS = WIDTH - MARK_BYTES + 1
 SLICE_BYTES = 4 << 20
 BLOCK_RUNS = 1 << 20
 SORT_BYTES = 4 << 20  # text whose suffixes are sorted together
@@ -56,7 +56,7 @@ def _hashes(raw: np.ndarray) -> np.ndarray:
 
 
 def find_runs(doc_ids: np.ndarray, texts: pa.Array) -> Runs:
-    """Runs of up to RUN_WINDOWS windows with one mark, in all texts of at least WIDTH bytes."""
+    """Runs of windows with one mark, RUN_WINDOWS at most, in all texts of at least WIDTH bytes."""
     data, offsets = utf8_parts(texts)
     raw = np.frombuffer(data, np.uint8)
     if len(raw) < WIDTH:
@@ -73,13 +73,12 @@ def find_runs(doc_ids: np.ndarray, texts: pa.Array) -> Runs:
     valid = np.arange(len(least)) + WIDTH <= offsets[1:][owner]
     change = np.ones(len(least), bool)
     change[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | (valid[1:] != valid[:-1])
-    begin = np.flatnonzero(change)
-    length = np.diff(np.append(begin, len(least)))
-    begin, length = begin[valid[begin]], length[valid[begin]]
-    parts = -(-length // RUN_WINDOWS)  # texts that repeat themselves have long runs
-    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(begin, parts) + nth * RUN_WINDOWS
-    windows = np.minimum(np.repeat(length, parts) - nth * RUN_WINDOWS, RUN_WINDOWS)
+    # A run also ends where its mark leaves the window, though the same string
+    # may follow: so text that repeats itself has equal runs.
+    change[1:] |= hashes[:len(least) - 1] == least[:-1]
+    start = np.flatnonzero(change)
+    windows = np.diff(np.append(start, len(least)))
+    start, windows = start[valid[start]], windows[valid[start]]
     reach = windows + WIDTH - 1 - MARK_BYTES
     content = windows.astype(np.uint64)
     for step in range(0, RUN_WINDOWS + WIDTH, MARK_BYTES):

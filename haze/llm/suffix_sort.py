@@ -28,13 +28,16 @@ def _heads(text: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(windows).view(">u8").ravel().astype(np.uint64)
 
 
-def _dense(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Rank of each element given its order; equal keys share a rank."""
-    change = np.zeros(len(order), bool)
-    for key in keys:
-        change[1:] |= key[order[1:]] != key[order[:-1]]
-    ranks = np.empty(len(order), np.int32)
-    ranks[order] = np.cumsum(change)
+def _ranks(*keys: np.ndarray) -> np.ndarray:
+    """Dense ranks by the first key, then the next; equal keys share a rank."""
+    ranks = np.zeros(len(keys[0]), np.int64)
+    for i, key in enumerate(keys):
+        if i:  # within the rank so far
+            key = ranks << 32 | _ranks(key)
+        order = np.argsort(key)
+        ordered = key[order]
+        ranks = np.empty(len(key), np.int64)
+        ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[:len(key)])
     return ranks
 
 
@@ -42,37 +45,35 @@ def cover_ranks(heads: np.ndarray) -> np.ndarray:
     """At covered positions the rank of the DEPTH bytes from there; 0 elsewhere and near the end."""
     end = len(heads) - 5
     at = np.flatnonzero(_COVERED[np.arange(end) % MODULUS])
-    first, rest = heads[at], heads[at + 5]  # bytes 0 to 7 and 5 to 12
     ranks = np.zeros(len(heads) + DEPTH, np.int32)
-    ranks[at] = _dense(np.lexsort((rest, first)), first, rest) + 1
+    ranks[at] = _ranks(heads[at], heads[at + 5]) + 1  # bytes 0 to 7 and 5 to 12
     size = MODULUS
     while size < DEPTH:
-        first, rest = ranks[at].astype(np.int64), ranks[at + size]
-        key = first << 32 | rest
-        ranks[at] = _dense(np.argsort(key, kind="stable"), key) + 1
+        ranks[at] = _ranks(ranks[at].astype(np.int64) << 32 | ranks[at + size]) + 1
         size *= 2
     return ranks
 
 
-def _settle(suffixes: np.ndarray, group: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Order suffixes whose group (their first bytes) is equal and sorted.
+def _settle(items: np.ndarray, at: np.ndarray, group: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Order ``items``, whose suffixes are ``at[item]`` and whose ``group`` (first bytes) is sorted.
 
     Every group is split around one of its suffixes into smaller, equal and
     larger, all groups at once, until only equal ones are together.
     """
-    out = suffixes.copy()
-    place = np.arange(len(suffixes))
+    out = items.copy()
+    place = np.arange(len(items))
     while len(place):
         edge = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
         size = np.diff(np.append(edge, len(group)))
-        pivot = np.repeat(out[place[edge + size // 2]], size)
-        mine = out[place]
+        pivot = np.repeat(at[out[place[edge + size // 2]]], size)
+        mine = at[out[place]]
         shift = _SHIFT[mine % MODULUS, pivot % MODULUS]
         side = np.sign(ranks[mine + shift].astype(np.int64) - ranks[pivot + shift])
         key = group * 3 + side
-        order = np.argsort(key, kind="stable")
-        out[place] = mine[order]
-        key, side = key[order], side[order]
+        if (np.diff(key) < 0).any():
+            order = np.argsort(key)
+            out[place] = out[place][order]
+            key, side = key[order], side[order]
         alone = np.diff(key, prepend=key[0] - 1) != 0
         alone &= np.append(alone[1:], True)
         go_on = (side != 0) & ~alone
@@ -94,32 +95,26 @@ def repeated(text: np.ndarray, suffixes: np.ndarray, age: np.ndarray, width: int
         return out
     heads = _heads(np.append(text, np.zeros(DEPTH + 2 * MODULUS, np.uint8)))
     ranks = cover_ranks(heads)
-    by_head = np.argsort(heads[suffixes], kind="stable")
-    first = heads[suffixes[by_head]]
+    first = heads[suffixes]
+    by_head = np.argsort(first)
+    first = first[by_head]
     begin = 0
     while begin < len(by_head):
         end = min(begin + BUCKET_SUFFIXES, len(by_head))
         end = int(np.searchsorted(first, first[end - 1], "right"))
         bucket = by_head[begin:end]
+        group = _ranks(first[begin:end], heads[suffixes[bucket] + 5])
+        order = np.argsort(group)
+        bucket = _settle(bucket[order], suffixes, group[order], ranks)
         at = suffixes[bucket]
-        keys = heads[at], heads[at + 5]
-        order = np.lexsort(keys[::-1])
-        bucket = bucket[order]
-        group = np.cumsum(np.diff(keys[0][order], prepend=np.uint64(0)).astype(bool)
-                          | np.diff(keys[1][order], prepend=np.uint64(0)).astype(bool))
-        # Sort numbers of suffixes by the position they stand for.
-        ordered = _settle(suffixes[bucket], group, ranks)
-        equal = np.ones(len(ordered), bool)
-        equal[0] = False
+        new = np.zeros(len(at), bool)
+        new[0] = True
         for step in [*range(0, width - 8, 8), width - 8]:
-            equal[1:] &= heads[ordered[1:] + step] == heads[ordered[:-1] + step]
-        class_of = np.cumsum(~equal) - 1
-        # Positions are distinct, so each leads back to its suffix.
-        back = np.argsort(ordered, kind="stable")
-        bucket = bucket[np.argsort(suffixes[bucket], kind="stable")]
-        class_of = class_of[back]
-        oldest = np.full(class_of.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(oldest, class_of, age[bucket])
-        out[bucket] = age[bucket] > oldest[class_of]
+            some = heads[at + step]
+            new[1:] |= some[1:] != some[:-1]
+        edges = np.flatnonzero(new)
+        ages = age[bucket]
+        oldest = np.minimum.reduceat(ages, edges)
+        out[bucket] = ages > np.repeat(oldest, np.diff(np.append(edges, len(at))))
         begin = end
     return out
