@@ -21,10 +21,6 @@ def truncate_to_long(c: Column) -> Column:
     return F.when(finite(c), c.try_cast("long"))
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def present(c: Column) -> Column:
     """Not null and, for floating values, not NaN."""
     return c.isNotNull() & ~F.isnan(c)

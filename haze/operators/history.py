@@ -53,8 +53,11 @@ def split_responses(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     # The top level as a map of raw JSON texts: null unless the body is an
     # object. Bare NaN tokens are accepted, as the service's clients do.
-    top = F.from_json(body, "map<string,string>")
-    items = F.from_json(top["data"], "array<string>")
+    # In brackets, so that text after the object makes the whole body invalid.
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    tops = F.from_json(listed, "array<map<string,string>>")
+    top = F.when(F.size(tops) == 1, F.get(tops, F.lit(0)))
+    items = F.get(F.from_json(listed, "array<struct<data: array<string>>>"), F.lit(0))["data"]
     reason = (F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("unresolved"))
               .when(F.col("status").isNull(), F.lit("no_reply"))
               .when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
@@ -274,6 +277,14 @@ def merge_series(history: DataFrame) -> DataFrame:
 SERIES_COLUMNS = ("country", "city", "record_time", *SERIES_FIELDS)
 
 
+def series_rows(accepted: DataFrame) -> DataFrame:
+    """Hourly records of accepted replies, keyed by place and hour, with the UTC date of the hour."""
+    history = with_location_key(explode_history(accepted)).filter(
+        F.col("record_time").isNotNull())
+    return history.select(*LOCATION, "record_time", *SERIES_FIELDS, "fetched_at",
+                          utc_date(F.col("record_time")).alias("date"))
+
+
 def upsert_series(spark, table: str, accepted: DataFrame) -> list:
     """Upsert the hourly records of accepted replies into a series table.
 
@@ -281,10 +292,7 @@ def upsert_series(spark, table: str, accepted: DataFrame) -> list:
     the hour. A stored hour is replaced when a newer fetch holds it; within
     the new replies the newest fetch, then the lowest position, wins.
     """
-    history = with_location_key(explode_history(accepted)).filter(
-        F.col("record_time").isNotNull())
-    rows = history.select(*LOCATION, "record_time", *SERIES_FIELDS, "fetched_at",
-                          utc_date(F.col("record_time")).alias("date"))
+    rows = series_rows(accepted)
     rank = [F.col("fetched_at"), F.col("fetch_id"), -F.col("pos")]
     return upsert(spark, table, rows, (*LOCATION, "record_time"), rank)
 

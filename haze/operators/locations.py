@@ -1,8 +1,7 @@
 """Places: resolving location names to coordinates and limiting work to catalogues.
 
-The gazetteer and the catalogues are lookup tables of fixed size. They are
-broadcast only after a bounded count confirms they are small; otherwise the
-planner shuffles as for any join.
+The gazetteer and the catalogues are lookup tables. Whether a join broadcasts
+them is left to Spark, which decides by their size in bytes.
 """
 
 from __future__ import annotations
@@ -13,19 +12,6 @@ from pyspark.sql import functions as F
 from haze.functions.keys import key_text, with_location_key
 
 LOCATION = ("country", "city")
-# Largest lookup table, in rows, that the jobs will broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is left to
-    the planner (and to adaptive execution) as an ordinary shuffled join side.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def gazetteer_summary(gazetteer: DataFrame) -> DataFrame:
@@ -53,7 +39,7 @@ def geocode(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     coordinates.
     """
     keys = with_location_key(locations.select(*LOCATION)).distinct()
-    summary = broadcast_if_small(gazetteer_summary(gazetteer))
+    summary = gazetteer_summary(gazetteer)
     joined = keys.join(summary, list(LOCATION), "left")
     return joined.select(*LOCATION, "latitude", "longitude",
                          F.coalesce("matches", F.lit(0)).cast("long").alias("matches"))
@@ -80,9 +66,8 @@ def catalog_locations(catalogs: DataFrame, catalog: str | None = None,
 def select_catalog_locations(readings: DataFrame, catalogs: DataFrame,
                              catalog: str = "producer", country: str | None = None) -> DataFrame:
     """Readings whose location is listed in one catalogue (optionally one country of it)."""
-    listed = broadcast_if_small(
-        catalog_locations(catalogs, catalog, country).select(
-            F.col("country").alias("_k_country"), F.col("city").alias("_k_city")))
+    listed = catalog_locations(catalogs, catalog, country).select(
+        F.col("country").alias("_k_country"), F.col("city").alias("_k_city"))
     keyed = readings.withColumns({"_k_country": key_text("country"), "_k_city": key_text("city")})
     kept = keyed.join(listed, ["_k_country", "_k_city"], "left_semi")
     return kept.drop("_k_country", "_k_city")
@@ -91,7 +76,7 @@ def select_catalog_locations(readings: DataFrame, catalogs: DataFrame,
 def catalog_gazetteer_gaps(catalogs: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Catalogued locations that cannot be placed on the map, with the reason."""
     listed = catalog_locations(catalogs)
-    summary = broadcast_if_small(gazetteer_summary(gazetteer))
+    summary = gazetteer_summary(gazetteer)
     joined = listed.join(summary, list(LOCATION), "left")
     reason = (F.when(F.col("rows").isNull(), F.lit("missing"))
               .when(F.col("matches") == 0, F.lit("no_coordinates"))

@@ -17,15 +17,16 @@ RECORD_ID = ("topic", "partition", "offset")
 MEASURES = ("pm25", "pm10", "co", "temperature", "humidity")
 
 # The payload schema of a reading, field for field; every field is nullable.
+# Variants keep the JSON type, which tells 7 from "7".
 PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("timestamp", T.DoubleType()),
-    T.StructField("pm25", T.DoubleType()),
-    T.StructField("pm10", T.DoubleType()),
-    T.StructField("co", T.DoubleType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("humidity", T.DoubleType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("country", T.StringType()),
+    T.StructField("timestamp", T.VariantType()),
+    T.StructField("pm25", T.VariantType()),
+    T.StructField("pm10", T.VariantType()),
+    T.StructField("co", T.VariantType()),
+    T.StructField("temperature", T.VariantType()),
+    T.StructField("humidity", T.VariantType()),
+    T.StructField("city", T.VariantType()),
+    T.StructField("country", T.VariantType()),
     T.StructField("aqi", T.IntegerType()),
 ])
 
@@ -44,14 +45,28 @@ def _valid_utf8(value: Column) -> Column:
     return F.call_function("is_valid_utf8", _text(value))
 
 
+def _json_values(text: Column, kind: str) -> Column:
+    """The JSON values that ``text`` consists of; null if anything else is in it."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>")
+
+
 def decode_payload(value: Column) -> Column:
-    """Parse a binary JSON value into the payload struct.
+    """Parse a binary JSON value into an array of one payload struct.
 
-    Null, empty, invalid UTF-8, truncated or non-object input gives a null or
-    all-null struct; a field of the wrong JSON type is null on its own.
+    The struct is null or all null for null, empty, truncated or non-object
+    input, invalid UTF-8, and for text with anything after the object.
     """
-    return F.when(value.isNotNull() & _valid_utf8(value),
-                  F.from_json(_text(value), PAYLOAD_SCHEMA))
+    parsed = F.when(value.isNotNull() & _valid_utf8(value), _json_values(_text(value), PAYLOAD_SCHEMA.simpleString()))
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+
+
+def _json_number(name: str) -> Column:
+    quoted = F.schema_of_variant(F.col(name)).isin("STRING", "BOOLEAN")
+    return F.when(~quoted, F.try_variant_get(F.col(name), "$", "double"))
+
+
+def _json_string(name: str) -> Column:
+    return F.when(F.schema_of_variant(F.col(name)) == "STRING", F.try_variant_get(F.col(name), "$", "string"))
 
 
 def decode_stream(messages: DataFrame) -> DataFrame:
@@ -64,27 +79,29 @@ def decode_stream(messages: DataFrame) -> DataFrame:
         "topic", "partition", "offset",
         F.col("timestamp").alias("broker_time"),
         "value",
-        F.inline(F.array(decode_payload(F.col("value")))),
+        F.inline(decode_payload(F.col("value"))),
     )
     return parsed.select(
         "topic", "partition", "offset", "broker_time", "value",
-        timestamp_from_seconds(F.col("timestamp")).alias("event_time"),
-        *MEASURES, "city", "country", "aqi",
+        timestamp_from_seconds(_json_number("timestamp")).alias("event_time"),
+        *(_json_number(m).alias(m) for m in MEASURES),
+        *(_json_string(n).alias(n) for n in ("city", "country")), "aqi",
     )
 
 
-def decode_records(messages: DataFrame) -> DataFrame:
-    """Every distinct topic record, decoded, with broker_time and the raw value.
+def decode_records(messages: DataFrame, raw: bool = True) -> DataFrame:
+    """Every distinct topic record, decoded, with broker_time and, if ``raw``, its value.
 
-    Copies of a record are removed after decoding, so only narrow decoded
-    rows are shuffled (unused columns such as the raw value are pruned).
+    Copies of a record are equal in every column, so they are removed as equal
+    rows. Later filters then run before the shuffle, and nothing is sorted.
     """
-    return decode_stream(messages).dropDuplicates(list(RECORD_ID))
+    decoded = decode_stream(messages)
+    return (decoded if raw else decoded.drop("value")).distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One decoded reading per distinct record; undecodable input gives nulls."""
-    return decode_records(messages).select(*READING_COLUMNS)
+    return decode_stream(messages).select(*READING_COLUMNS).distinct()
 
 
 def complete(df: DataFrame) -> Column:
@@ -141,8 +158,9 @@ def quarantine(records: DataFrame) -> DataFrame:
         F.array(*[F.when(F.col(n).isNull(), F.lit("timestamp" if n == "event_time" else n))
                   for n in READING_FIELDS]),
         lambda x: x.isNotNull())
-    parsed = F.call_function("try_parse_json", text)
-    is_object = F.call_function("schema_of_variant", parsed).startswith("OBJECT")
+    values = _json_values(text, "variant")
+    parsed = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(F.length(value) == 0, F.lit("empty_value"))
               .when(~_valid_utf8(value), F.lit("bad_utf8"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haze.operators import history, locations, points, readings
 from haze.session import scratch_path
-from haze.sources import service
+from haze.sources import service, store
 from haze.sources.tables import read_table
 
 HISTORY_COLUMNS = ("fetch_id", "country", "city", "pos", "record_time", "aqi", "pm25", "pm10",
@@ -95,8 +95,9 @@ def merge_history_series(spark: SparkSession, data_dir: str, table: str | None =
     the shared checkpoint root.
     """
     table = table or scratch_path(spark, "history-series")
-    history.upsert_series(spark, table, _accepted(spark, data_dir))
-    return spark.read.parquet(table).select(*history.SERIES_COLUMNS)
+    accepted = _accepted(spark, data_dir)
+    history.upsert_series(spark, table, accepted)
+    return store.read_stored(spark, table, history.series_rows(accepted).schema).select(*history.SERIES_COLUMNS)
 
 
 def catalog_requests(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from haze.operators import alerts, locations, points, readings, trends
 from haze.session import checkpoint_root, scratch_path
-from haze.sources import jdbc, linestore
+from haze.sources import jdbc, linestore, store
 from haze.sources.quarantine import write_quarantine
 from haze.sources.tables import read_table
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.decode_records(read_table(spark, data_dir, "messages"))
+def _records(spark: SparkSession, data_dir: str, raw: bool = True) -> DataFrame:
+    return readings.decode_records(read_table(spark, data_dir, "messages"), raw)
 
 
 def _complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.require_complete(_records(spark, data_dir))
+    return readings.require_complete(_records(spark, data_dir, raw=False))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,18 +101,20 @@ def to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.to_points(require_complete(spark, data_dir))
 
 
-def export_line_protocol(spark: SparkSession, data_dir: str, store_folder: str | None = None,
+def export_line_protocol(spark: SparkSession, data_dir: str, make_writer=None,
                          batch_size: int = linestore.DEFAULT_BATCH) -> DataFrame:
     """Render every point as line protocol and send the lines to a store in batches.
 
-    Without ``store_folder`` the batches go to a fresh folder under the shared
-    checkpoint root, standing in for the store's write endpoint.
+    ``make_writer`` opens the store's client in each task. Without it the lines
+    are written as text files to a fresh folder under the shared checkpoint root.
     """
     checkpoint_root(spark)
     # Rendered once and stored, so sending and returning the lines decode the topic once.
     lines = points.line_protocol(to_points(spark, data_dir)).checkpoint()
-    folder = store_folder or scratch_path(spark, "line-store")
-    linestore.send_all(lines, linestore.folder_writer(folder), batch_size)
+    if make_writer:
+        linestore.send_all(lines, make_writer, batch_size)
+    else:
+        lines.select("line").filter("line is not null").write.text(scratch_path(spark, "line-store"))
     return lines
 
 
@@ -120,34 +122,25 @@ def export_line_protocol(spark: SparkSession, data_dir: str, store_folder: str |
 BROKER_ORDER = ("broker_time", "partition", "offset")
 
 
-def upsert_points_store(spark: SparkSession, data_dir: str, store_path: str | None = None,
-                        batch_days: int = 7) -> DataFrame:
-    """Replay the topic into a point store in broker order and return the store's final state.
+def upsert_points_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the topic's points into a point store and return the store's final state.
 
-    The topic is decoded once into incoming points, staged by write batch
-    (``batch_days`` of broker time each). Batches are then merged into the
-    store oldest first; a batch's points replace stored points of the same
-    identity and only the dates a batch touches are rewritten. Without
-    ``store_path`` a fresh store is made under the shared checkpoint root.
+    Of points with the same identity the last in broker order stays, and it
+    replaces a stored one. Only the dates that the topic touches are rewritten.
+    Without ``store_path`` a fresh store is made under the shared checkpoint root.
     """
     store_path = store_path or scratch_path(spark, "point-store")
-    incoming = scratch_path(spark, "incoming-points")
-    step = batch_days * 86_400
     pts = points.to_points(_complete_records(spark, data_dir), carry=BROKER_ORDER)
-    pts.withColumn("batch", F.floor(F.unix_seconds("broker_time") / F.lit(step))) \
-        .write.partitionBy("batch").parquet(incoming)
-    staged = spark.read.parquet(incoming)
-    for n in sorted(r[0] for r in staged.select("batch").distinct().collect()):
-        batch = staged.filter(F.col("batch") == n).drop("batch")
-        points.merge_into_store(spark, store_path, batch, BROKER_ORDER, stage=False)
-    return spark.read.parquet(store_path).select(*points.POINT_COLUMNS)
+    points.merge_into_store(spark, store_path, pts, BROKER_ORDER)
+    return store.read_stored(spark, store_path, points.with_point_date(pts).schema).select(*points.POINT_COLUMNS)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records with their first failure reason, stored in a quarantine table."""
     path = scratch_path(spark, "quarantine")
-    write_quarantine(readings.quarantine(_records(spark, data_dir)), path)
-    return spark.read.parquet(path).select("topic", "partition", "offset", "broker_time",
+    rejected = readings.quarantine(_records(spark, data_dir))
+    write_quarantine(rejected, path)
+    return store.read_stored(spark, path, rejected.schema).select("topic", "partition", "offset", "broker_time",
                                            "reason", "missing", "value")
 
 

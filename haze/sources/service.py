@@ -78,7 +78,7 @@ def fetch_history(locations: DataFrame, make_transport: Callable[[], Transport],
     """Fetch the history of every row of ``locations`` (country, city, latitude, longitude, ...).
 
     Lazy; evaluating the result performs the requests, so store it once.
-    ``tasks`` is the number of concurrent fetching tasks. ``fetch_id`` is a
+    ``tasks`` is the number of fetching tasks, by default one per core. ``fetch_id`` is a
     hash of ``run_id`` and the location, the same on a task retry.
     """
     ship_package(locations.sparkSession)
@@ -86,8 +86,8 @@ def fetch_history(locations: DataFrame, make_transport: Callable[[], Transport],
         raise ValueError("max_attempts must be at least 1")
     requests = locations.withColumn(
         "fetch_id", F.xxhash64(F.lit(run_id), F.col("country"), F.col("city")))
-    if tasks:
-        requests = requests.repartition(tasks, "fetch_id")
+    tasks = tasks or locations.sparkSession.sparkContext.defaultParallelism
+    requests = requests.repartition(tasks, "fetch_id")
     extra = [c for c in requests.columns if c not in ENVELOPE_COLUMNS]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

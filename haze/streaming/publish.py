@@ -3,13 +3,16 @@
 Each accepted reply becomes one reading message built from its first record
 (the producer's behaviour), with all nine keys and the fetch time as the
 reading time. Rejected fetches publish nothing. A publish log keyed by fetch
-id makes every micro-batch idempotent: replies already published, whether
-stored twice or replayed after a failure, are skipped.
+id skips replies that an earlier batch published. A batch replayed after a
+failure replaces its own files, so nothing is published twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haze.operators.history import reply_messages
 from haze.sources import store
@@ -17,18 +20,20 @@ from haze.sources import store
 LOG_COLUMNS = ("fetch_id", "key", "topic", "value")
 
 
-def publish_batch(batch: DataFrame, topic_sink: str, log_path: str) -> None:
+def publish_batch(batch: DataFrame, topic_sink: str, log_path: str, name: str) -> None:
+    """Publish a batch under ``name``; the same batch again replaces what it wrote before."""
     spark = batch.sparkSession
     msgs = reply_messages(batch).persist()
     try:
         if store.exists(spark, log_path):
-            done = spark.read.parquet(log_path).select("fetch_id")
+            log = spark.read.schema("fetch_id long, batch string").parquet(log_path)
+            done = log.filter(F.col("batch") != name).select("fetch_id")
             msgs_new = msgs.join(done, "fetch_id", "left_anti")
         else:
             msgs_new = msgs
         msgs_new = msgs_new.persist()
-        msgs_new.select("key", "value", "topic").write.mode("append").parquet(topic_sink)
-        msgs_new.write.mode("append").parquet(log_path)
+        msgs_new.select("key", "value", "topic").write.mode("overwrite").parquet(f"{topic_sink}/batch={name}")
+        msgs_new.write.mode("overwrite").parquet(f"{log_path}/batch={name}")
         msgs_new.unpersist()
     finally:
         msgs.unpersist()
@@ -37,8 +42,10 @@ def publish_batch(batch: DataFrame, topic_sink: str, log_path: str) -> None:
 def start_publish(responses: DataFrame, topic_sink: str, log_path: str, checkpoint: str,
                   trigger: dict):
     """Start publishing a stream of stored replies into ``topic_sink``."""
+    run = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]  # batch numbers start anew with each checkpoint
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, topic_sink, log_path)
+        publish_batch(batch, topic_sink, log_path, f"{run}-{batch_id:012d}")
 
     return (responses.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
