@@ -2,7 +2,8 @@
 
 ``run`` applies the stages in order to the ``documents`` table of a folder.
 Every stage is written as Parquet and read back as the next one's input, so a
-failure repeats one stage at most.
+failure repeats one stage at most. Documents without a doc_id are judged for
+quality and encoded, but never count as copies or as benchmark passages.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from haze.sources.tables import read_table
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. It learns from the labels of ``docs``."""
     model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    scored = quality.with_score(docs.select("doc_id", "text"), model, "quality_score")
-    poor = staged(scored.filter(F.col("quality_score") < quality.ACCEPTED).select("doc_id"), "poor-documents")
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    name = "quality_score"
+    while name in docs.columns:
+        name += "_"
+    return quality.with_score(docs, model, name).filter(F.col(name) >= quality.ACCEPTED).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +38,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character cut in two goes as a whole. ``n_chars`` follows the new text.
     """
-    cut = repeats.remove_repeats(docs)
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # The operator adds columns; other names keep those of the documents apart.
+    names = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    cut = repeats.remove_repeats(docs.toDF(*names.values()))
+    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     out = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(left))
     out = out.filter((F.col("n_removed") == 0) | (F.col("text") != ""))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(
+    if size := names.get("n_chars"):
+        out = out.withColumn(size, F.when(F.col("n_removed") == 0, F.col(size)).otherwise(
             F.char_length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out.select(*names.values()).toDF(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

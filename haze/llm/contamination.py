@@ -50,7 +50,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     Returns the matches (doc_id, name, first, last: word positions) and the
     documents' sizes (doc_id, n_words). An item with fewer words must occur
     whole; one without words never matches. Null texts have no words. Equal
-    items count once. ``doc_id`` must name one row.
+    items count once, and so do repeated rows of a document. Documents without a
+    doc_id never match.
     """
     item_words = staged(_item_words(items), "item-words")
     index = staged(build_index(docs, staged(item_words.select("term").distinct(), "item-terms")), "postings")
@@ -77,7 +78,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
                 .select("doc_id", "item", "name", "begin", "length", (F.col("begin") + F.col("at")).alias("at"), "term"))
     hits = expected.join(postings, ["doc_id", "at", "term"])
     place = Window.partitionBy("doc_id", "item", "begin").orderBy("at")
-    runs = (hits.withColumn("run", F.col("at") - F.row_number().over(place))
+    runs = (hits.withColumn("run", F.col("at") - F.dense_rank().over(place))
             .groupBy("doc_id", "item", "name", "begin", "length", "run")
             .agg(F.min("at").alias("first"), F.max("at").alias("last"))
             .filter(F.col("last") - F.col("first") + 1 >= need))

@@ -256,12 +256,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Texts count as UTF-8, null as empty; strings never reach across documents
     and are judged on the input, not on what is left. Repeated rows of one
-    doc_id count as one document and keep the same bytes. Columns of these
-    names are replaced.
+    doc_id count as one document and keep the same bytes. Rows without a doc_id
+    have no place in the order: they stay whole, and no other text counts as
+    their repeat. Columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").filter("doc_id is not null")
     removed = "removed"
     while removed in docs.columns:
         removed += "_"

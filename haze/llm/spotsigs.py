@@ -85,9 +85,12 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
 
     Documents are cut into ranges of doc_id, and each range also gets the first
     document of the range that follows it. So texts move once and no task holds
-    more than a range. ``doc_id`` must name one row.
+    more than a range. Repeated rows of one doc_id follow each other in any
+    order. Rows without a doc_id have no place in the order; an empty text
+    follows them.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    everything = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts, unnamed = everything.filter("doc_id is not null"), everything.filter("doc_id is null").withColumn("next_text", F.lit(""))
     cuts = texts.agg(F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)], 10_000)).first()[0] or []
     cuts = sorted(set(cuts))
     block = F.aggregate(F.array(*map(F.lit, cuts)).cast("array<long>"), F.lit(0),
@@ -95,14 +98,15 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
     placed = texts.select(block.alias("block"), "doc_id", "text")
     tops = sorted((r["block"], r["top"]) for r in placed.groupBy("block").agg(F.max("doc_id").alias("top")).collect())
     if not tops:
-        return texts.withColumn("next_text", F.lit(""))
+        return unnamed
     # The highest document of a range follows the lowest of the range above it.
     above = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
     to_block = F.create_map(*(F.lit(x) for item in above.items() for x in item))
     extra = texts.filter(F.col("doc_id").isin(list(above))).select(to_block[F.col("doc_id")].alias("block"), "doc_id", "text")
     both = placed.withColumn("own", F.lit(True)).union(extra.withColumn("own", F.lit(False)))
     order = Window.partitionBy("block").orderBy(F.desc("own"), F.desc("doc_id"))
-    return both.withColumn("next_text", F.lead("text").over(order)).filter("own").select("doc_id", "text", "next_text")
+    followed = both.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.lit(""))).filter("own")
+    return followed.select("doc_id", "text", "next_text").union(unnamed)
 
 
 def edit_resistance(docs: DataFrame) -> DataFrame:
