@@ -11,7 +11,9 @@ without sorting every suffix of the corpus, texts are first thinned out:
    is a repeat. A mark found once only is unique. What is left are runs that
    share a mark but differ around it, at the edges of repeated passages.
 3. The suffixes that start in those runs are sorted with a difference cover,
-   mark by mark, which finds exactly the windows that occurred before.
+   mark by mark, which finds exactly the windows that occurred before. Where a
+   passage is in very many documents, one mark has too many runs for a task;
+   their windows are compared by digest instead, which Spark spreads out.
 """
 
 from __future__ import annotations
@@ -31,10 +33,12 @@ from haze.session import ship_package
 WIDTH = 100
 MARK_BYTES = 32
 RUN_WINDOWS = WIDTH - MARK_BYTES + 1
-SLICE_BYTES = 4 << 20
-BLOCK_RUNS = 1 << 20
-SORT_BYTES = 4 << 20  # text whose suffixes are sorted together
+SLICE_BYTES = 1 << 20
+BLOCK_RUNS = 1 << 19
+SORT_BYTES = 2 << 20  # text whose suffixes are sorted together
 BUCKETS_PER_PARTITION = 4
+HELD_RUNS = 1 << 21  # runs a task gathers before it passes on those of crowded marks
+CROWDED_RUNS = 20_000  # of one mark
 
 RUN = (("mark", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("windows", "<i4"))
 Runs = dict[str, np.ndarray]
@@ -169,13 +173,19 @@ def _thin_out(texts: DataFrame) -> DataFrame:
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[Runs] = []
-        now = None
+        now, limit = None, HELD_RUNS
+        crowded = np.zeros(0, np.uint64)
 
-        def rows() -> Iterator[pa.RecordBatch]:
+        def rows(least: int) -> Iterator[pa.RecordBatch]:
+            """Pass on repeats and the runs of marks with ``least`` or more; ``parts`` keeps the others."""
+            nonlocal parts, crowded
             first, later = first_runs(_joined(parts))
             yield _spans(later, False)
-            _, of, times = np.unique(first["mark"], return_inverse=True, return_counts=True)
-            yield _spans({k: v[times[of] > 1] for k, v in first.items()}, True)
+            marks, of, times = np.unique(first["mark"], return_inverse=True, return_counts=True)
+            shared = (times >= least) | np.isin(marks, crowded)
+            yield _spans({k: v[shared[of]] for k, v in first.items()}, True)
+            crowded = np.union1d(crowded, marks[shared])
+            parts = [{k: v[~shared[of]] for k, v in first.items()}]
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -183,19 +193,25 @@ def _thin_out(texts: DataFrame) -> DataFrame:
                     yield _spans(_unpack(row["data"]), False)
                     continue
                 if row["bucket"] != now and parts:
-                    yield from rows()
-                    parts = []
+                    yield from rows(2)
+                    parts, limit, crowded = [], HELD_RUNS, crowded[:0]
                 now = row["bucket"]
                 parts.append(_unpack(row["data"]))
+                if sum(len(p["doc"]) for p in parts) > limit:
+                    yield from rows(CROWDED_RUNS)
+                    limit = HELD_RUNS + 2 * len(parts[0]["doc"])
         if parts:
-            yield from rows()
+            yield from rows(2)
 
     return (texts.mapInArrow(deal, "bucket long, known boolean, data binary")
             .repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(resolve, SPANS))
 
 
 def _sorted_suffixes(texts: DataFrame, open_spans: DataFrame) -> DataFrame:
-    """Spans whose windows all start earlier too, found by sorting the suffixes of each mark."""
+    """Spans whose windows all start earlier too, found by sorting the suffixes of each mark.
+
+    Marks with more than CROWDED_RUNS runs go to ``_compared_windows``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,10 +261,25 @@ def _sorted_suffixes(texts: DataFrame, open_spans: DataFrame) -> DataFrame:
         if held:
             yield rows(pa.Table.from_batches(held))
 
+    crowded = open_spans.groupBy("mark").count().filter(F.col("count") > CROWDED_RUNS).select("mark", F.lit(True).alias("crowded"))
     asked = open_spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "mark")).alias("spans"))
-    return (texts.join(asked, "doc_id").select("doc_id", "text", "spans")
-            .mapInArrow(cut, "mark long, doc_id long, first int, data binary")
-            .repartition("mark").sortWithinPartitions("mark").mapInArrow(sort, SPANS))
+    runs = staged(texts.join(asked, "doc_id").select("doc_id", "text", "spans")
+                  .mapInArrow(cut, "mark long, doc_id long, first int, data binary")
+                  .join(staged(crowded, "crowded-marks"), "mark", "left"), "open-runs")
+    by_suffix = (runs.filter("crowded is null").drop("crowded")
+                 .repartition("mark").sortWithinPartitions("mark").mapInArrow(sort, SPANS))
+    return by_suffix.union(_compared_windows(runs.filter("crowded")))
+
+
+def _compared_windows(runs: DataFrame) -> DataFrame:
+    """The windows of ``runs`` that start earlier too, by the oldest place of every distinct one."""
+    digests = F.transform(F.sequence(F.lit(1), F.octet_length("data") - WIDTH + 1),
+                          lambda i: F.md5(F.substring(F.col("data"), i, F.lit(WIDTH))))
+    windows = (runs.select("doc_id", "first", F.posexplode(digests).alias("step", "window"))
+               .select("window", F.struct("doc_id", (F.col("first") + F.col("step")).alias("first")).alias("place")))
+    oldest = windows.groupBy("window").agg(F.min("place").alias("oldest"))
+    return windows.join(oldest, "window").filter("place > oldest").select(
+        "place.doc_id", "place.first", (F.col("place.first") + WIDTH).alias("last"), F.lit(None).cast("long").alias("mark"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -273,7 +304,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text", 4 * SLICE_BYTES):
+            for piece in slices(batch, "text", 8 * SLICE_BYTES):
                 kept, total, gone, runs = [], [], [], []
                 for text, spans in zip(piece.column("text").to_pylist(), piece.column(removed).to_pylist(), strict=True):
                     raw, parts, end, n = (text or "").encode(), [], 0, 0

@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from haze.llm import repeats
 from haze.llm.repeats import WIDTH, remove_repeats
 from haze.llm.suffix_sort import repeated
 
@@ -35,7 +37,11 @@ def brute(rows):
     return out
 
 
-def test_kept_bytes_equal_search_of_every_window(spark):
+@pytest.mark.parametrize("crowded", [None, 2])
+def test_kept_bytes_equal_search_of_every_window(spark, monkeypatch, crowded):
+    if crowded:  # few runs already make a mark crowded
+        monkeypatch.setattr(repeats, "CROWDED_RUNS", crowded)
+        monkeypatch.setattr(repeats, "HELD_RUNS", 5)
     draw = random.Random(5)
     text = lambda n: " ".join(draw.choice(["wört", "of", "the", "stone", "river", "bend", "q"]) + str(draw.randrange(30)) for _ in range(n))
     passages = [text(n) for n in (12, 20, 25, 80)]
