@@ -240,3 +240,10 @@ SELECT topic, "partition", "offset", broker_time, reason,
          lambda x: x IS NOT NULL) ELSE []::VARCHAR[] END AS missing,
        value
 FROM reasons"""
+
+# Points that line protocol can carry, each once.
+SENT_POINTS = f"""SELECT DISTINCT measurement, city, country, pm25, pm10, co, temperature, humidity, aqi, time_ns
+FROM ({TO_POINTS})
+WHERE coalesce(pm25, pm10, co, temperature, humidity, aqi) IS NOT NULL
+  AND city <> '' AND country <> '' AND NOT contains(city || country, chr(10))
+  AND right(city, 1) <> chr(92) AND right(country, 1) <> chr(92)"""
