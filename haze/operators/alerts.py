@@ -54,9 +54,8 @@ def alert_changes(readings: DataFrame, bucket: str = "hour") -> DataFrame:
     The ordered pass is split into time buckets per location, so a busy
     location spreads over many tasks: the previous band inside a bucket comes
     from ``lag``, and the first reading of a bucket takes the last band of the
-    location's preceding non-empty bucket. Bucket ends are read off the same
-    windowed rows, so the topic is scanned and shuffled once (the second use
-    reuses the shuffle), and only one small row per bucket moves again.
+    location's preceding non-empty bucket. Bucket ends are read off windowed
+    rows too, of which only one small row per bucket moves again.
     """
     keyed = (_rekey(readings)
              .select(*LOCATION, *ORDER, "aqi", band(F.col("aqi")).alias("band"))
