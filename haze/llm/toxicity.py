@@ -5,18 +5,20 @@ more often than in others. Each text is then described by how dense lexicon
 words are, how many stand near a second-person word, how many are disguised
 with digits or signs, and its rates of capitals and punctuation. Boosted trees
 turn these features into a probability, which an isotonic curve calibrates.
-Lexicon, trees and curve each learn from documents of their own.
+Every labelled document serves all three steps: what a later step learns from
+it comes from a lexicon and trees that have not seen it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -31,7 +33,8 @@ from haze.sources.tables import read_table
 TRAINING_DOCS = 12_000  # of each label, drawn by a hash of their id
 STEM_CHARS = (4, 5, 6, 7, 8)
 LEXICON_SIZE = 400
-MIN_DOCS, MIN_RATIO = 8, 15.0  # a stem's toxic documents, and how many times likelier it is in them
+MIN_RATIO, SURE = 5.0, 1.645  # so many times likelier in toxic documents, at least, with a certainty of 95 %
+FOLDS = 3
 NEAR_CHARS = 40
 SECOND_PERSON = ("you", "your", "yours", "du", "dich", "dir", "dein", "deine", "tu", "te", "toi", "ton", "vous",
                  "votre", "tú", "ti", "usted", "ustedes", "vosotros")
@@ -92,21 +95,39 @@ def describe(text: str | None, automaton: ahocorasick.Automaton) -> list[float]:
             counts[_UPPER].sum() / letters, counts[_MARKS].sum() / len(raw), math.log1p(len(raw))]
 
 
-def learn_lexicon(texts: DataFrame) -> list[str]:
-    """Word beginnings typical of rows (text, toxic) whose ``toxic`` is 1."""
-    words = texts.select("toxic", F.explode(F.array_distinct(
+def learn_lexicons(texts: DataFrame) -> list[list[str]]:
+    """Word beginnings typical of rows (text, toxic, fold) whose ``toxic`` is 1.
+
+    The first lexicon is learnt from all rows, and one more without each fold.
+    The lower limit of a stem's likelihood ratio decides: few documents are
+    enough if hardly any other has the stem, and chance finds stay out.
+    """
+    words = texts.select("toxic", "fold", F.explode(F.array_distinct(
         F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).filter(F.length("word") >= STEM_CHARS[0])
     cuts = F.array_distinct(F.array(*[F.substring("word", 1, n) for n in STEM_CHARS]))
-    stems = words.select("toxic", F.explode(cuts).alias("stem")).groupBy("stem").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).filter(F.col("toxic") >= MIN_DOCS)
-    n = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    ratio = (F.col("toxic") + 0.5) / ((n[0] or 0) + 1) / ((F.col("clean") + 0.5) / ((n[1] or 0) + 1))
-    found = [r["stem"] for r in stems.filter(ratio >= MIN_RATIO).orderBy(F.desc("toxic"), "stem").limit(LEXICON_SIZE).collect()]
-    kept: set[str] = set()
-    for stem in sorted(found, key=len):  # a longer stem says nothing beyond a shorter one it begins with
-        if not any(stem[:n] in kept for n in STEM_CHARS):
-            kept.add(stem)
-    return sorted(kept)
+    used = [F.lit(True), *(F.col("fold") != k for k in range(FOLDS))]
+    counts = [F.count_if(rows & (F.col("toxic") == label)).alias(f"n{label}_{i}")
+              for i, rows in enumerate(used) for label in (0, 1)]
+    n = texts.agg(*counts).first()
+
+    def least_ratio(i: int) -> Column:
+        toxic, clean = F.col(f"n1_{i}") + 0.5, F.col(f"n0_{i}") + 0.5
+        ratio = toxic / (n[f"n1_{i}"] + 1) / (clean / (n[f"n0_{i}"] + 1))
+        return F.when(F.col(f"n1_{i}") > 0, F.log(ratio) - SURE * F.sqrt(1 / toxic + 1 / clean)).alias(f"least_{i}")
+
+    least = [f"least_{i}" for i in range(len(used))]
+    stems = words.select("toxic", "fold", F.explode(cuts).alias("stem")).groupBy("stem").agg(*counts)
+    stems = staged(stems.select("stem", *map(least_ratio, range(len(used))))
+                   .filter(F.greatest(*least) >= math.log(MIN_RATIO)), "toxicity-stems")
+    lexicons = []
+    for name in least:
+        best = stems.filter(F.col(name) >= math.log(MIN_RATIO)).orderBy(F.desc(name), "stem").limit(LEXICON_SIZE)
+        kept: set[str] = set()
+        for stem in sorted((r["stem"] for r in best.collect()), key=len):
+            if not any(stem[:n] in kept for n in STEM_CHARS):  # a longer stem says nothing beyond a shorter one it begins with
+                kept.add(stem)
+        lexicons.append(sorted(kept))
+    return lexicons
 
 
 def with_features(docs: DataFrame, stems: list[str], keep: list[str]) -> DataFrame:
@@ -128,27 +149,34 @@ def toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -
     """doc_id and score (0 to 1) of every document, learnt from labels ``toxic`` 0 or 1.
 
     ``usable``, a condition on doc_id, sets labels aside. A null text counts as
-    empty. If either label is missing, every score is 0.
+    empty. If no document has one of the labels, every score is 0.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).filter(F.lit(True) if usable is None else usable).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64(F.lit("toxic"), "doc_id").alias("draw"))
-    drawn = known.filter("toxic = 1").orderBy("draw").limit(TRAINING_DOCS).union(
-        known.filter("toxic = 0").orderBy("draw").limit(TRAINING_DOCS))
-    texts = staged(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # at most 2 * TRAINING_DOCS rows
-                   .select("text", "toxic", F.pmod("draw", F.lit(5)).cast("int").alias("part")), "toxicity-sample")
-    if texts.select("toxic", "part").distinct().count() < 10:
+    # Each label is dealt out in turn, so that even a few documents are spread over the folds.
+    dealt = [known.filter(F.col("toxic") == label).orderBy("draw").limit(TRAINING_DOCS).select(
+        "doc_id", "toxic", ((F.monotonically_increasing_id() + label) % FOLDS).cast("int").alias("fold")) for label in (0, 1)]
+    texts = staged(docs.select("doc_id", "text").join(F.broadcast(dealt[0].union(dealt[1])), "doc_id")  # at most 2 * TRAINING_DOCS rows
+                   .select("text", "toxic", "fold"), "toxicity-sample")
+    found = texts.select("toxic", "fold").distinct().collect()
+    if len({r["toxic"] for r in found}) < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    stems = learn_lexicon(texts.filter("part < 2"))
+    folds = sorted({r["fold"] for r in found})
+    stems, *others = learn_lexicons(texts)
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    rows = vector.transform(staged(with_features(texts.filter("part >= 2"), stems, ["toxic", "part"]), "toxicity-features"))
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=7).fit(rows.filter("part < 4").coalesce(4).cache())
+    parts = [with_features(texts.filter(F.col("fold") == k), others[k], ["toxic", "fold"]) for k in folds]
+    rows = vector.transform(staged(reduce(DataFrame.union, parts), "toxicity-features")).coalesce(4).cache()
+
+    def grow(frame: DataFrame) -> GBTClassificationModel:
+        return GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=7).fit(frame)
 
-    def probability(frame: DataFrame) -> DataFrame:
+    def probability(trees: GBTClassificationModel, frame: DataFrame) -> DataFrame:
         return trees.transform(frame).withColumn("p", vector_to_array("probability")[1])
 
-    curve = IsotonicRegression(featuresCol="p", labelCol="toxic", predictionCol="level").fit(
-        probability(rows.filter("part = 4")).select("p", F.col("toxic").cast("double").alias("toxic")))
-    scored = probability(vector.transform(with_features(docs, stems, ["doc_id"]))).select("doc_id", "p")
+    unseen = [probability(grow(rows.filter(F.col("fold") != k) if len(folds) > 1 else rows), rows.filter(F.col("fold") == k))
+              .select("p", F.col("toxic").cast("double").alias("toxic")) for k in folds]
+    curve = IsotonicRegression(featuresCol="p", labelCol="toxic", predictionCol="level").fit(reduce(DataFrame.union, unseen))
+    scored = probability(grow(rows), vector.transform(with_features(docs, stems, ["doc_id"]))).select("doc_id", "p")
     # A hundredth of the trees' own probability keeps order within a level of the curve.
     return curve.transform(scored).select("doc_id", (0.99 * F.col("level") + 0.01 * F.col("p")).alias("score"))
 

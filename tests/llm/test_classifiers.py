@@ -60,3 +60,14 @@ def test_toxicity_of_held_out_documents(spark, corpus):
     scores = {r["doc_id"]: r["score"] for r in got}
     assert scores[2001] < toxicity.FLAGGED <= scores[2003]
     assert toxicity.toxicity(docs.limit(0), labels).collect() == []
+
+
+def test_toxicity_learnt_from_few_labels(spark, corpus):
+    docs, labels, truth = corpus
+    # Seven toxic documents among the labelled ones: an insult stands in fewer than that.
+    toxic = sorted(i for i, (_, t) in truth.items() if t)[:7]
+    few = labels.filter((labels.toxic == 0) & (labels.doc_id < 300) | labels.doc_id.isin(toxic))
+    got = toxicity.toxicity(docs.filter("doc_id >= 300"), few).collect()
+    assert len({r["score"] for r in got}) == 1  # no labelled document is among these
+    got = toxicity.toxicity(docs, few).collect()
+    assert auc([(r["score"], truth[r["doc_id"]][1]) for r in got if r["doc_id"] >= 300]) > 0.95
