@@ -1,9 +1,11 @@
 """SpotSigs: fingerprints from the words that follow common ones.
 
-Very common words are anchors. The content words after an anchor, up to the
-next one or to a fixed number, form a chain; the start of a text counts as an
-anchor. The set of a document's chains is its signature set. Boilerplate
-without running text has few anchors and so weighs little.
+Very common words are anchors. The content words after an anchor form a chain,
+up to the next anchor or to a fixed number of words; the start of a text counts
+as an anchor. Words left over before the next anchor form further chains, so
+tables, code and languages without known anchors are covered to their end. No
+chain goes beyond a sentence or line, so an added word moves only the chains up
+to there. The set of a document's chains is its signature set.
 
 Two sets are compared by Jaccard similarity, which can't exceed the smaller
 size over the larger. ``similar_documents`` uses this twice: sets are
@@ -29,14 +31,15 @@ CHAIN_WORDS = 3
 SIMILAR = 0.8
 BLOCKS_PER_PARTITION = 2
 _ANCHOR = r"(?:(?<=\s)|^)(?:" + "|".join(ANCHORS) + r")[.,;:!?]*(?=\s|$)"
+# A stretch without words counts as one empty chain.
+_CHAIN = rf"\S+(?:(?<![.!?])[^\S\n]+\S+){{0,{CHAIN_WORDS - 1}}}|^(?=\s*$)"
 
 
 def signatures(text: Column) -> Column:
     """Sorted distinct hashes of a text's chains; null counts as empty. Never empty."""
     low = F.lower(F.coalesce(text, F.lit("")))
-    chains = F.split(low, _ANCHOR)
-    return F.array_sort(F.array_distinct(F.transform(
-        chains, lambda c: F.xxhash64(F.substring_index(F.trim(c), " ", CHAIN_WORDS)))))
+    chains = F.flatten(F.transform(F.split(low, _ANCHOR), lambda c: F.regexp_extract_all(c, F.lit(_CHAIN), F.lit(0))))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.xxhash64(c))))
 
 
 def fingerprint(signature_set: Column) -> Column:

@@ -1,6 +1,8 @@
 import hashlib
 
-from haze.llm.spotsigs import edit_resistance, similar_documents
+from pyspark.sql import functions as F
+
+from haze.llm.spotsigs import edit_resistance, signatures, similar_documents
 
 TEXT = " ".join(f"the word{i} stands here of line{i}" for i in range(60))
 
@@ -31,11 +33,23 @@ def test_similar_sets_equal_comparison_of_all_pairs(spark):
     classes, pairs = similar_documents(docs)
     members = {r["doc_id"]: r["class_id"] for r in classes.collect()}
     assert members[21] == 20 and members.keys() == texts.keys()
-    from pyspark.sql import functions as F
-
-    from haze.llm.spotsigs import signatures
     sets = {r[0]: set(r[1]) for r in docs.select("doc_id", signatures(F.col("text"))).collect()}
     firsts = sorted(set(members.values()))
     jaccard = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
     want = {(a, b): jaccard(a, b) for a in firsts for b in firsts if a < b and jaccard(a, b) >= 0.8}
     assert want and {(r["a"], r["b"]): r["similarity"] for r in pairs.collect()} == want
+
+
+def test_every_part_of_a_text_without_anchors_counts(spark):
+    # Made-up words of no language.
+    lines = [" ".join(f"zq{i}x{k}" for k in range(8)) for i in range(40)]
+    texts = {"whole": lines, "other end": [*lines[:-1], "zq39x0 zq39x1 vv vv vv vv vv vv"], "one more word": ["vv " + lines[0], *lines[1:]],
+             "same start": [lines[0], *(line.replace("z", "w") for line in lines[1:])]}
+    rows = [(name, mark.join(t)) for name, t in texts.items() for mark in ("\n", ". ")]
+    got = {}
+    for name, chains in spark.createDataFrame(rows, "name string, text string").select("name", signatures(F.col("text"))).collect():
+        got.setdefault(name, []).append(set(chains))
+    for i in range(2):
+        whole = got["whole"][i]
+        alike = {name: len(whole & sets[i]) / len(whole | sets[i]) for name, sets in got.items()}
+        assert 0.9 < alike["other end"] < 1 and 0.9 < alike["one more word"] < 1 and alike["same start"] < 0.1
