@@ -51,8 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    found, _ = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents without any passage of the benchmark, also slightly changed ones."""
+    found = contamination.find_near_passages(docs, read_table(spark, sf_dir, "benchmark"))
     leaks = staged(found.select("doc_id").distinct(), "contaminated-documents")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 

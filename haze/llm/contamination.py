@@ -6,6 +6,11 @@ each window the two rarest words are looked up first; their positions, less
 their offsets in the item, must agree on where the item would begin. Only at
 those places are the postings of all other words intersected, which gives
 exact matches.
+
+Proximity matches come from the same postings: most words of a window, about
+where they should be. They also find passages in which words were added, left
+out or replaced. As some words may be missing, the search begins at more of a
+window's rarest words, of which no more may be missing than of the window.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from haze.llm.tables import documents, staged
 from haze.sources.tables import read_table
 
 WINDOW_WORDS = 10
+WORDS_PER_MISS = 5  # a proximity match may lack one word in so many of a window
+SLACK = 2  # and its words may be shifted against each other by so many positions
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # all ASCII but digits and small letters
 
@@ -44,6 +51,24 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .select("doc_id", "at", F.nullif("term", F.lit("")).alias("term")))
 
 
+def _indexed(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words of all items and the index of the documents that have them."""
+    item_words = staged(_item_words(items), "item-words")
+    return item_words, staged(build_index(docs, staged(item_words.select("term").distinct(), "item-terms")), "postings")
+
+
+def _rarest(item_words: DataFrame, postings: DataFrame, window: int, number: Column) -> DataFrame:
+    """The ``number`` rarest words of every window (item, length, at, term), where the search begins."""
+    seen = postings.groupBy("term").agg(F.count("*").alias("seen"))
+    ranked = item_words.join(seen, "term", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
+    need = F.least(F.col("length"), F.lit(window))
+    starts = ranked.select("*", F.explode(F.sequence(F.greatest(F.col("at") - need + 1, F.lit(0)),
+                                                     F.least(F.col("at"), F.col("length") - need))).alias("start"))
+    rank = F.row_number().over(Window.partitionBy("item", "start").orderBy("seen", "at"))
+    return staged(starts.withColumn("rank", rank).filter(F.col("rank") <= number).select("item", "length", "at", "term").distinct(),
+                  "anchors")
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
     """All places where ``window`` consecutive words of an item stand in a document.
 
@@ -53,20 +78,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     items count once, and so do repeated rows of a document. Documents without a
     doc_id never match.
     """
-    item_words = staged(_item_words(items), "item-words")
-    index = staged(build_index(docs, staged(item_words.select("term").distinct(), "item-terms")), "postings")
+    item_words, index = _indexed(docs, items)
     sizes = index.filter(F.col("term").isNull()).select("doc_id", F.col("at").alias("n_words"))
     postings = index.filter(F.col("term").isNotNull())
-
-    # The two rarest words of every window are where the search begins.
-    seen = postings.groupBy("term").agg(F.count("*").alias("seen"))
-    ranked = item_words.join(seen, "term", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
     need = F.least(F.col("length"), F.lit(window))
-    starts = ranked.select("*", F.explode(F.sequence(F.greatest(F.col("at") - need + 1, F.lit(0)),
-                                                     F.least(F.col("at"), F.col("length") - need))).alias("start"))
-    rank = F.row_number().over(Window.partitionBy("item", "start").orderBy("seen", "at"))
-    anchors = staged(starts.withColumn("rank", rank).filter("rank <= 2").select("item", "length", "at", "term").distinct(),
-                     "anchors")
+    anchors = _rarest(item_words, postings, window, F.lit(2))
     begin = (F.col("p.at") - F.col("a.at")).alias("begin")
     candidates = (postings.alias("p").join(anchors.alias("a"), "term").select("doc_id", "item", "length", begin)
                   .groupBy("doc_id", "item", "begin", "length").agg(F.count("*").alias("found"))
@@ -85,6 +101,58 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     return runs.select("doc_id", "name", "first", "last"), sizes
 
 
+def find_near_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Documents and items (doc_id, name) with a proximity match, which every exact match is too.
+
+    Of some ``window`` consecutive words of an item, all but one in
+    WORDS_PER_MISS stand in the document, in places that differ from those in
+    the item by the same number, give or take SLACK in all. Items with fewer
+    words are one window.
+    """
+    item_words, index = _indexed(docs, items)
+    postings = index.filter(F.col("term").isNotNull())
+    need = F.least(F.col("length"), F.lit(window))
+    misses = F.floor(need / WORDS_PER_MISS).cast("int")
+    enough = need - misses
+    anchors = _rarest(item_words, postings, window, misses + 2)
+
+    # Begins that differ by SLACK at most share a band; each band spans 2 * SLACK + 1 of them.
+    width = SLACK + 1
+    begin = F.col("p.at") - F.col("a.at")
+    bands = F.array_distinct(F.array(*(F.floor(b / width).cast("int") for b in (begin, begin + SLACK))))
+    candidates = (postings.alias("p").join(anchors.alias("a"), "term")
+                  .select("doc_id", "item", "length", F.col("a.at").alias("at"), F.explode(bands).alias("band"))
+                  .groupBy("doc_id", "item", "band", "length").agg(F.collect_set("at").alias("found"))
+                  .filter(F.size("found") >= F.least(enough, F.lit(2))))
+
+    def likely(start: Column) -> Column:
+        found, sought = (F.size(F.filter(c, lambda at: (at >= start) & (at < start + need))) for c in ("found", "sought"))
+        return (found > 0) & (found >= sought - misses)
+
+    # Of all words looked up so far, a window may lack no more than of its words in all.
+    starts = F.sequence(F.lit(0), F.col("length") - need)
+    candidates = (candidates.join(anchors.groupBy("item").agg(F.collect_set("at").alias("sought")), "item")
+                  .filter(F.exists(starts, likely)).select("doc_id", "item", "band"))
+
+    top = F.col("band") * width
+    expected = (staged(candidates, "near-candidates").join(item_words, "item")
+                .select("doc_id", "item", "name", "length", "band", "term", F.col("at").alias("item_at"),
+                        F.explode(F.sequence(top + F.col("at") - SLACK, top + F.col("at") + SLACK)).alias("at")))
+    hits = expected.join(postings, ["doc_id", "at", "term"])
+    begin = F.col("at") - F.col("item_at")
+    least = F.explode(F.sequence(F.greatest(begin, top) - SLACK, F.least(begin, top))).alias("least")
+    places = (hits.select("doc_id", "item", "name", "length", least, F.struct("item_at", "at").alias("hit"))
+              .groupBy("doc_id", "item", "name", "length", "least").agg(F.collect_set("hit").alias("hits"))
+              .filter(F.size("hits") >= enough))
+
+    def holds(start: Column) -> Column:
+        inside = F.filter("hits", lambda h: (h["item_at"] >= start) & (h["item_at"] < start + need))
+        # Neither a word of the item nor one of the document counts twice.
+        return F.least(*(F.size(F.array_distinct(inside.getField(c))) for c in ("item_at", "at"))) >= enough
+
+    return places.filter(F.exists(starts, holds)).select("doc_id", "name").distinct()
+
+
 def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: its words, those inside benchmark windows, and the items they come from."""
     matches, sizes = find_passages(docs, items, window)

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from haze.llm.contamination import contamination_report
+from haze.llm.contamination import contamination_report, find_near_passages, find_passages
 
 
 def words(text):
@@ -47,3 +47,14 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert [tuple(r)[:4:3] for r in contamination_report(docs, none).collect()] == [(1, 0)]
     assert contamination_report(docs.limit(0), none).collect() == []
+
+
+def test_changed_passages_are_near_matches(spark):
+    item = [f"w{i}" for i in range(30)]
+    every = lambda change: " ".join(w for i, word in enumerate(item) for w in (change(word) if i % 7 == 6 else [word]))
+    docs = {1: "so " * 9 + " ".join(item), 2: every(lambda w: [w, "more"]), 3: "so " + every(lambda w: []), 4: "so so " + every(lambda w: ["other"]),
+            5: " so so so ".join(item), 6: " ".join(reversed(item)), 7: " ".join(item[:7]), 8: "w3 " * 50, 9: None}
+    docs_df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "x y z")], "item_id int, text string")
+    assert {r["doc_id"] for r in find_passages(docs_df, items)[0].collect()} == {1}
+    assert {tuple(r) for r in find_near_passages(docs_df, items).collect()} == {(i, "1") for i in (1, 2, 3, 4)}
