@@ -10,9 +10,8 @@ which is many times faster than a regular expression per text.
 
 from __future__ import annotations
 
-import functools
 import sys
-import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +19,26 @@ import pyarrow as pa
 from haze.llm.tables import utf8_parts
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-               "\u2028\u2029\u202f\u205f\u3000")
 
 
-@functools.lru_cache(maxsize=1)
-def _char_classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER)
-                         for c in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
-    table[[ord(c) for c in WHITE_SPACE]] = SPACE
+def char_classes(find: Callable[[str, str], str]) -> np.ndarray:
+    """The class of every code point as a tokenizer library sees it.
+
+    Libraries follow different versions of Unicode, so the library itself is
+    asked: ``find(kind, text)`` gives the characters of ``text`` that its
+    expression ``kind`` matches.
+    """
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for number, kind in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        table[np.frombuffer(find(kind, every).encode("utf-32-le"), np.uint32)] = number
     return table
 
 
-def _word_starts(chars: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+def _word_starts(chars: np.ndarray, text_starts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Flags the characters at which a word begins. ``text_starts``: first character of each text."""
     n = len(chars)
-    kind = _char_classes()[chars]
+    kind = classes[chars]
     edge = np.zeros(n + 1, bool)
     edge[text_starts] = edge[n] = True
     start = edge[:n].copy()
@@ -63,8 +65,11 @@ def _word_starts(chars: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return start
 
 
-def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of all texts, in order, as a binary array, and each text's number of words."""
+def split(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts, in order, as a binary array, and each text's number of words.
+
+    ``classes`` comes from char_classes.
+    """
     data, offsets = utf8_parts(texts)
     if not len(data):
         return pa.array([], pa.binary()), np.zeros(len(texts), np.int64)
@@ -72,7 +77,7 @@ def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     chars = np.frombuffer(bytes(data).decode("utf-8").encode("utf-32-le"), np.uint32)
     byte_of = np.flatnonzero((raw & 0xC0) != 0x80).astype(np.int32)
     text_starts = np.searchsorted(byte_of, offsets[:-1][np.diff(offsets) > 0])
-    begins = byte_of[_word_starts(chars, text_starts)]
+    begins = byte_of[_word_starts(chars, text_starts, classes)]
     words = pa.Array.from_buffers(pa.binary(), len(begins), [
         None, pa.py_buffer(np.append(begins, np.int32(len(raw)))), pa.py_buffer(data)])
     return words, np.diff(np.searchsorted(begins, offsets))

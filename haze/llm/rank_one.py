@@ -16,9 +16,8 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, n
     """
     right = np.append(poles[1:], poles[-1] + 2 * weights.sum())
     half = (right - poles) / 2
-    weights = weights[:, None]
     apart = poles[:, None] - poles
-    near_left = 1 + (weights / (apart - half)).sum(0) >= 0
+    near_left = 1 + weights @ (1 / (apart - half)) >= 0
     origin = np.where(near_left, poles, right)
     apart = poles[:, None] - origin
     low, high = np.where(near_left, 0, -half), np.where(near_left, half, 0)
@@ -26,15 +25,16 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, n
     up_to = np.tri(len(poles)).T  # the poles left of each root
     at = (low + high) / 2
     for _ in range(80):
-        ratio = weights / (apart - at)
-        value = 1 + ratio.sum(0)
-        done = np.abs(value) <= 4 * EPS * (1 + np.abs(ratio).sum(0))
+        inverse = 1 / (apart - at)
+        inverse_left = inverse * up_to
+        total, total_left = weights @ inverse, weights @ inverse_left
+        value = 1 + total
+        done = np.abs(value) <= 4 * EPS * (1 + total - 2 * total_left)
         if done.all():
             break
         low, high = np.where(value < 0, at, low), np.where(value < 0, high, at)
         # Interpolate by one pole on either side, with the slopes of the poles there.
-        slope = ratio / (apart - at)
-        slope_left, slope_all = (slope * up_to).sum(0), slope.sum(0)
+        slope_all, slope_left = weights @ (inverse * inverse), weights @ (inverse_left * inverse)
         a, b = left - at, right - at
         c = value - a * slope_left - b * (slope_all - slope_left)
         p, q = (a + b) * value - a * b * slope_all, a * b * value

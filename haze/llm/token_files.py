@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haze.llm.pretokens import ragged_take, split
+from haze.llm.pretokens import char_classes, ragged_take, split
 from haze.llm.tables import documents, slices
 from haze.session import scratch_path, ship_package
 
@@ -43,9 +44,17 @@ def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # such strings inside a text are ordinary text
-    return tokenizer
+    return Tokenizer.from_str(definition)
+
+
+@functools.lru_cache(maxsize=1)
+def library_classes() -> np.ndarray:
+    """The classes of all characters in the library's own expressions."""
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
+
+    return char_classes(lambda kind, text: "".join(
+        found for found, _ in Split(Regex(f"[^{kind}]+"), "removed").pre_tokenize_str(text)))
 
 
 class WordIds:
@@ -54,10 +63,27 @@ class WordIds:
     def __init__(self, definition: str):
         self.tokenizer = _tokenizer(definition)
         self.known: dict[bytes, list[int]] = {}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, joined, and each text's number of ids."""
-        words, per_text = split(texts)
+        """The ids of all texts, joined, and each text's number of ids.
+
+        A text that spells out an added token, such as an end mark, goes to the
+        library whole, which gives that token's id.
+        """
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_words(texts)
+        ids, counts = self._encode_words(pc.if_else(pa.array(whole), pa.scalar(None, texts.type), texts))
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for i in np.flatnonzero(whole):
+            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.array([len(p) for p in parts])
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, per_text = split(texts, library_classes())
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
@@ -155,7 +181,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids (little-endian 32-bit).
 
-    With ``doc_ids``, only the blocks that can hold them are opened and only
+    Documents without a doc_id come first. With ``doc_ids``, only the blocks that can hold them are opened and only
     their frames are decompressed.
     """
     ship_package(spark)
@@ -168,7 +194,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     if doc_ids is not None:
         wanted = frozenset(doc_ids)
         low, high = (min(wanted), max(wanted)) if wanted else (0, -1)
-        blocks = blocks.filter((F.col("first_doc") <= high) & (F.col("last_doc") >= low))
+        blocks = blocks.filter((F.coalesce("first_doc", F.lit(low)) <= high) & (F.col("last_doc") >= low))
     dictionary, dtype, digest = bytes(head["dictionary"]), head["dtype"], head["dictionary_hash"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

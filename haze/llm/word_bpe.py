@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haze.llm.pretokens import ragged_take, split
+from haze.llm.pretokens import char_classes, ragged_take, split
 from haze.llm.tables import documents, slices
 from haze.session import ship_package
 
@@ -51,6 +51,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+@functools.lru_cache(maxsize=1)
+def library_classes() -> np.ndarray:
+    """The classes of all characters in the library's own expressions."""
+    import tiktoken
+
+    single = {bytes([b]): b for b in range(256)}
+    return char_classes(lambda kind, text: bytes(tiktoken.Encoding(
+        "characters", pat_str=kind, mergeable_ranks=single, special_tokens={}).encode_ordinary(text)).decode())
+
+
 @functools.lru_cache(maxsize=1)
 def _encoding(raw: bytes):
     import pickle
@@ -82,7 +92,7 @@ class _Block:
         self.picks: list[np.ndarray] = []
 
     def add(self, piece: pa.RecordBatch) -> None:
-        words, counts = split(piece.column("text"))
+        words, counts = split(piece.column("text"), library_classes())
         coded = words.dictionary_encode()
         number = self.words
         ids = np.fromiter((number.setdefault(w, len(number)) for w in coded.dictionary.to_pylist()),

@@ -4,7 +4,7 @@ import os
 import pytest
 
 from haze.llm import word_bpe
-from tests.llm.test_token_files import ODD
+from tests.llm.test_token_files import EVERY_CHARACTER, ODD
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def test_ids_equal_those_of_each_text_encoded_alone(spark, ranks_file):
 
     ranks = word_bpe.read_ranks(ranks_file)
     whole = tiktoken.Encoding("whole", pat_str=word_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    texts = dict(enumerate(ODD * 2))
+    texts = dict(enumerate(ODD * 2 + EVERY_CHARACTER))
     docs = spark.createDataFrame([(i, t, i) for i, t in texts.items()], "doc_id long, text string, ids long")
     got = {r["doc_id"]: r for r in word_bpe.encoded_digests(docs.repartition(5), ranks_file).collect()}
     assert got.keys() == texts.keys()
