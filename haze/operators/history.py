@@ -11,28 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from haze.functions.aqi import alert_columns
 from haze.functions.keys import with_location_key
 from haze.functions.numeric import present, timestamp_from_seconds
 from haze.functions.times import utc_date
-from haze.operators.readings import READING_FIELDS, encode_value
+from haze.operators.readings import READING_FIELDS, encode_value, json_number
 from haze.sources.upsert import upsert
 
 LOCATION = ("country", "city")
 RECORD_MEASURES = ("pm25", "pm10", "co", "temperature", "humidity")
 
-# Fields of one hourly record that the jobs use; other keys are ignored.
-RECORD_SCHEMA = T.StructType([
-    T.StructField("ts", T.DoubleType()),
-    T.StructField("aqi", T.IntegerType()),
-    T.StructField("pm25", T.DoubleType()),
-    T.StructField("pm10", T.DoubleType()),
-    T.StructField("co", T.DoubleType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("humidity", T.DoubleType()),
-])
+NUMBERS = ("ts", *RECORD_MEASURES)  # an hourly record's keys whose values are numbers; aqi is a whole one
 RECORD_FIELDS = ("pos", "record_time", "aqi", "pm25", "pm10", "co", "temperature", "humidity",
                  "present")
 # Defaults the dashboard uses when a reply has no usable temperature or humidity.
@@ -47,8 +37,8 @@ def _body_keys(body: Column) -> Column:
 def split_responses(responses: DataFrame) -> DataFrame:
     """One row per distinct fetch, with ``reject_reason`` (null when accepted).
 
-    Keeps the reply's coordinates, status, attempts and its ``data`` list as
-    JSON texts (``items``) for the later per-reply steps.
+    Keeps the reply's coordinates, status, attempts and its ``data`` list
+    (``items``: each record's JSON text and numbers) for the later per-reply steps.
     """
     body = F.col("body")
     # The top level as a map of raw JSON texts: null unless the body is an
@@ -57,7 +47,12 @@ def split_responses(responses: DataFrame) -> DataFrame:
     listed = F.concat(F.lit("["), body, F.lit("]"))
     tops = F.from_json(listed, "array<map<string,string>>")
     top = F.when(F.size(tops) == 1, F.get(tops, F.lit(0)))
-    items = F.get(F.from_json(listed, "array<struct<data: array<string>>>"), F.lit(0))["data"]
+    items, values = (F.get(F.from_json(listed, f"array<struct<data: array<{kind}>>>"), F.lit(0))["data"]
+                     for kind in ("string", "variant"))
+    # Only the variant tells the number NaN from the text "NaN", and a record from a text that holds one.
+    items = F.zip_with(items, values, lambda item, value: F.struct(
+        F.when(F.schema_of_variant(value).startswith("OBJECT"), item).alias("text"),
+        *[json_number(F.try_variant_get(value, f"$.{n}", "variant")).alias(n) for n in NUMBERS]))
     reason = (F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("unresolved"))
               .when(F.col("status").isNull(), F.lit("no_reply"))
               .when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
@@ -85,19 +80,18 @@ def accepted_responses(split: DataFrame) -> DataFrame:
 
 
 def parse_records(items: Column) -> Column:
-    """Parse the JSON text of each list element into a record struct with its position.
+    """Turn each list element into a record struct with its position.
 
     A field of the wrong JSON type is null; an element that is not an object
     gives null fields and an empty ``present``.
     """
     def one(item, pos):
-        rec = F.from_json(item, RECORD_SCHEMA)
-        keys = F.coalesce(_body_keys(item), F.array().cast("array<string>"))
+        keys = F.coalesce(_body_keys(item["text"]), F.array().cast("array<string>"))
         return F.struct(
             pos.cast("int").alias("pos"),
-            timestamp_from_seconds(rec["ts"]).alias("record_time"),
-            rec["aqi"].alias("aqi"),
-            *[rec[m].alias(m) for m in RECORD_MEASURES],
+            timestamp_from_seconds(item["ts"]).alias("record_time"),
+            F.from_json(item["text"], "aqi int")["aqi"].alias("aqi"),
+            *[item[m].alias(m) for m in RECORD_MEASURES],
             F.array_sort(keys).alias("present"))
     return F.transform(items, one)
 

@@ -60,9 +60,10 @@ def decode_payload(value: Column) -> Column:
     return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
-def _json_number(name: str) -> Column:
-    quoted = F.schema_of_variant(F.col(name)).isin("STRING", "BOOLEAN")
-    return F.when(~quoted, F.try_variant_get(F.col(name), "$", "double"))
+def json_number(value: Column) -> Column:
+    """A variant's number as a double; null for other types, texts that spell a number included."""
+    quoted = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(~quoted, F.try_variant_get(value, "$", "double"))
 
 
 def _json_string(name: str) -> Column:
@@ -83,8 +84,8 @@ def decode_stream(messages: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "topic", "partition", "offset", "broker_time", "value",
-        timestamp_from_seconds(_json_number("timestamp")).alias("event_time"),
-        *(_json_number(m).alias(m) for m in MEASURES),
+        timestamp_from_seconds(json_number(F.col("timestamp"))).alias("event_time"),
+        *(json_number(F.col(m)).alias(m) for m in MEASURES),
         *(_json_string(n).alias(n) for n in ("city", "country")), "aqi",
     )
 
