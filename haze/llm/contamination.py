@@ -134,11 +134,15 @@ def find_near_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     candidates = (candidates.join(anchors.groupBy("item").agg(F.collect_set("at").alias("sought")), "item")
                   .filter(F.exists(starts, likely)).select("doc_id", "item", "band"))
 
-    top = F.col("band") * width
+    # A word may stand in 2 * SLACK + 1 places, which touch two stretches of that length at most.
+    top, span = F.col("band") * width, 2 * SLACK + 1
+    about = top + F.col("at")
+    stretches = F.array_distinct(F.array(*(F.floor(at / span) for at in (about - SLACK, about + SLACK))))
     expected = (staged(candidates, "near-candidates").join(item_words, "item")
-                .select("doc_id", "item", "name", "length", "band", "term", F.col("at").alias("item_at"),
-                        F.explode(F.sequence(top + F.col("at") - SLACK, top + F.col("at") + SLACK)).alias("at")))
-    hits = expected.join(postings, ["doc_id", "at", "term"])
+                .select("doc_id", "item", "band", "term", F.col("at").alias("item_at"), F.explode(stretches).alias("stretch")))
+    hits = (expected.join(postings.withColumn("stretch", F.floor(F.col("at") / span)), ["doc_id", "stretch", "term"])
+            .filter(F.abs(F.col("at") - top - F.col("item_at")) <= SLACK)
+            .join(item_words.select("item", "name", "length").distinct(), "item"))
     begin = F.col("at") - F.col("item_at")
     least = F.explode(F.sequence(F.greatest(begin, top) - SLACK, F.least(begin, top))).alias("least")
     places = (hits.select("doc_id", "item", "name", "length", least, F.struct("item_at", "at").alias("hit"))
