@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haze.llm.pretokens import LETTER, _char_classes, split
+from haze.llm.pretokens import LETTER, split
 from haze.llm.quality import held_out
 from haze.llm.tables import documents, slices, utf8_parts
+from haze.llm.word_bpe import library_classes
 from haze.session import ship_package
 
 SAMPLE_PARTS, DOCS_PER_PART = 64, 10  # so many documents of each language are learnt from
@@ -51,10 +52,10 @@ class LanguageModel:
 
 def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words of letters with a blank on both sides; all words as numbers; words per text."""
-    words, per_text = split(pc.utf8_lower(texts))
+    words, per_text = split(pc.utf8_lower(texts), library_classes())
     coded = words.dictionary_encode()
     distinct = [w.decode().strip() for w in coded.dictionary.to_pylist()]
-    kinds = _char_classes()
+    kinds = library_classes()
     good = np.fromiter((bool(w) and kinds[ord(w[-1])] == LETTER for w in distinct), bool, len(distinct))
     number = np.cumsum(good) - 1
     picks = coded.indices.to_numpy()
