@@ -15,6 +15,8 @@ window's rarest words, of which no more may be missing than of the window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,13 +59,17 @@ def _indexed(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return item_words, staged(build_index(docs, staged(item_words.select("term").distinct(), "item-terms")), "postings")
 
 
+def _starts(need: Column) -> Column:
+    """The first words of all windows that hold the word ``at``."""
+    return F.explode(F.sequence(F.greatest(F.col("at") - need + 1, F.lit(0)), F.least(F.col("at"), F.col("length") - need)))
+
+
 def _rarest(item_words: DataFrame, postings: DataFrame, window: int, number: Column) -> DataFrame:
     """The ``number`` rarest words of every window (item, length, at, term), where the search begins."""
     seen = postings.groupBy("term").agg(F.count("*").alias("seen"))
     ranked = item_words.join(seen, "term", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
     need = F.least(F.col("length"), F.lit(window))
-    starts = ranked.select("*", F.explode(F.sequence(F.greatest(F.col("at") - need + 1, F.lit(0)),
-                                                     F.least(F.col("at"), F.col("length") - need))).alias("start"))
+    starts = ranked.select("*", _starts(need).alias("start"))
     rank = F.row_number().over(Window.partitionBy("item", "start").orderBy("seen", "at"))
     return staged(starts.withColumn("rank", rank).filter(F.col("rank") <= number).select("item", "length", "at", "term").distinct(),
                   "anchors")
@@ -101,60 +107,71 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     return runs.select("doc_id", "name", "first", "last"), sizes
 
 
+def _stands(stretch: Column, terms: Column, need: Column, enough: Column) -> Column:
+    """Whether ``enough`` of a window's words stand in a stretch with 2 * SLACK words to spare.
+
+    For one of the first SLACK + 1 places, each word that counts stands there plus
+    its place in the window, or up to SLACK further. Neither a word of the window
+    nor one of the stretch counts twice.
+    """
+    def holds(first: int) -> Column:
+        met = F.filter(F.sequence(F.lit(0), need - 1), lambda i: F.array_contains(
+            F.slice(stretch, i + first + 1, F.lit(SLACK + 1)), F.get(terms, i)))
+        used = F.filter(F.sequence(F.lit(0), need + SLACK - 1), lambda i: F.array_contains(
+            F.slice(terms, F.greatest(i - SLACK, F.lit(0)) + 1, F.least(i, F.lit(SLACK)) + 1), F.get(stretch, i + first)))
+        return (F.size(met) >= enough) & (F.size(used) >= enough)
+
+    return reduce(Column.__or__, map(holds, range(SLACK + 1)))
+
+
 def find_near_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Documents and items (doc_id, name) with a proximity match, which every exact match is too.
 
-    Of some ``window`` consecutive words of an item, all but one in
+    Of some ``window`` consecutive words (64 at most) of an item, all but one in
     WORDS_PER_MISS stand in the document, in places that differ from those in
     the item by the same number, give or take SLACK in all. Items with fewer
-    words are one window.
+    words are one window. Null texts have no words; documents without a doc_id
+    never match.
     """
-    item_words, index = _indexed(docs, items)
-    postings = index.filter(F.col("term").isNotNull())
+    if not 0 < window <= 64:
+        raise ValueError("a window has 1 to 64 words")
+    item_words = staged(_item_words(items), "item-words")
+    texts = staged(docs.filter(F.col("doc_id").isNotNull())
+                   .select("doc_id", F.array_join(words(F.coalesce("text", F.lit(""))), " ").alias("text")), "word-texts")
+    # Dealing out texts by document keeps their postings together, so that only texts are shuffled.
+    by_document = texts.repartition("doc_id").select("doc_id", F.split("text", " ").alias("words"))
     need = F.least(F.col("length"), F.lit(window))
     misses = F.floor(need / WORDS_PER_MISS).cast("int")
-    enough = need - misses
-    anchors = _rarest(item_words, postings, window, misses + 2)
+
+    # The words looked up first become bits by their place in the item; no two of a window share one.
+    used = texts.select(F.explode(F.split("text", " ")).alias("term")).join(item_words.select("term").distinct(), "term", "left_semi")
+    anchors = _rarest(item_words, used, window, misses + 2).withColumn("bit", F.expr("shiftleft(1L, at % 64)"))
+    windows = staged(item_words.join(anchors.select("item", "at", "bit"), ["item", "at"], "left")
+                     .select("*", _starts(need).alias("start")).groupBy("item", "name", "length", "start")
+                     .agg(F.bit_or("bit").alias("sought"), F.sort_array(F.collect_list(F.struct("at", "term")))["term"].alias("terms")),
+                     "windows")
 
     # Begins that differ by SLACK at most share a band; each band spans 2 * SLACK + 1 of them.
     width = SLACK + 1
     begin = F.col("p.at") - F.col("a.at")
     bands = F.array_distinct(F.array(*(F.floor(b / width).cast("int") for b in (begin, begin + SLACK))))
-    candidates = (postings.alias("p").join(anchors.alias("a"), "term")
-                  .select("doc_id", "item", "length", F.col("a.at").alias("at"), F.explode(bands).alias("band"))
-                  .groupBy("doc_id", "item", "band", "length").agg(F.collect_set("at").alias("found"))
-                  .filter(F.size("found") >= F.least(enough, F.lit(2))))
-
-    def likely(start: Column) -> Column:
-        found, sought = (F.size(F.filter(c, lambda at: (at >= start) & (at < start + need))) for c in ("found", "sought"))
-        return (found > 0) & (found >= sought - misses)
-
-    # Of all words looked up so far, a window may lack no more than of its words in all.
-    starts = F.sequence(F.lit(0), F.col("length") - need)
-    candidates = (candidates.join(anchors.groupBy("item").agg(F.collect_set("at").alias("sought")), "item")
-                  .filter(F.exists(starts, likely)).select("doc_id", "item", "band"))
-
-    # A word may stand in 2 * SLACK + 1 places, which touch two stretches of that length at most.
-    top, span = F.col("band") * width, 2 * SLACK + 1
-    about = top + F.col("at")
-    stretches = F.array_distinct(F.array(*(F.floor(at / span) for at in (about - SLACK, about + SLACK))))
-    expected = (staged(candidates, "near-candidates").join(item_words, "item")
-                .select("doc_id", "item", "band", "term", F.col("at").alias("item_at"), F.explode(stretches).alias("stretch")))
-    hits = (expected.join(postings.withColumn("stretch", F.floor(F.col("at") / span)), ["doc_id", "stretch", "term"])
-            .filter(F.abs(F.col("at") - top - F.col("item_at")) <= SLACK)
-            .join(item_words.select("item", "name", "length").distinct(), "item"))
-    begin = F.col("at") - F.col("item_at")
-    least = F.explode(F.sequence(F.greatest(begin, top) - SLACK, F.least(begin, top))).alias("least")
-    places = (hits.select("doc_id", "item", "name", "length", least, F.struct("item_at", "at").alias("hit"))
-              .groupBy("doc_id", "item", "name", "length", "least").agg(F.collect_set("hit").alias("hits"))
-              .filter(F.size("hits") >= enough))
-
-    def holds(start: Column) -> Column:
-        inside = F.filter("hits", lambda h: (h["item_at"] >= start) & (h["item_at"] < start + need))
-        # Neither a word of the item nor one of the document counts twice.
-        return F.least(*(F.size(F.array_distinct(inside.getField(c))) for c in ("item_at", "at"))) >= enough
-
-    return places.filter(F.exists(starts, holds)).select("doc_id", "name").distinct()
+    postings = by_document.select("doc_id", F.posexplode("words").alias("at", "term"))
+    found = (postings.alias("p").join(anchors.alias("a"), "term")
+             .select("doc_id", "item", "length", "bit", F.explode(bands).alias("band"))
+             .groupBy("doc_id", "item", "length", "band").agg(F.bit_or("bit").alias("found"))
+             .filter(F.bit_count("found") >= F.least("length", F.lit(2))))
+    # Of the words looked up, a window may lack no more than of its words in all.
+    met = F.bit_count(F.col("sought").bitwiseAND(F.col("found")))
+    places = (found.join(windows.select("item", "start", "sought"), "item")
+              .filter((met > 0) & (met >= F.bit_count("sought") - misses))
+              .select("doc_id", "item", "start", "band"))
+
+    # All words of the window, only where it may stand.
+    first = F.col("band") * width + F.col("start") - SLACK
+    stretch = F.transform(F.sequence(F.lit(0), need + 2 * SLACK - 1), lambda i: F.get("words", first + i))
+    matches = (staged(places, "near-places").join(windows.drop("sought"), ["item", "start"]).join(by_document, "doc_id")
+               .filter(F.exists(F.array(stretch), lambda s: _stands(s, F.col("terms"), need, need - misses))))
+    return matches.select("doc_id", "name").distinct()
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -58,3 +58,34 @@ def test_changed_passages_are_near_matches(spark):
     items = spark.createDataFrame([(1, " ".join(item)), (2, "x y z")], "item_id int, text string")
     assert {r["doc_id"] for r in find_passages(docs_df, items)[0].collect()} == {1}
     assert {tuple(r) for r in find_near_passages(docs_df, items).collect()} == {(i, "1") for i in (1, 2, 3, 4)}
+
+
+def near(have, item, size=10, slack=2):
+    """Whether a window of ``item`` has all but a fifth of its words in ``have``, shifted by ``slack`` at most."""
+    need = min(size, len(item))
+    for start in range(len(item) - need + 1 if need else 0):
+        hits = [(i, j) for i in range(start, start + need) for j, word in enumerate(have) if word == item[i]]
+        for least in {j - i for i, j in hits}:
+            pairs = [(i, j) for i, j in hits if least <= j - i <= least + slack]
+            if min(len({i for i, _ in pairs}), len({j for _, j in pairs})) >= need - need // 5:
+                return True
+    return False
+
+
+def test_near_matches_equal_comparing_every_window(spark):
+    draw = random.Random(5)
+    text = lambda n: draw.choices("abcdefghijkl", [6, 5, 4, 3] + [1] * 8, k=n)
+    items = {str(i): text(draw.choice([1, 2, 5, 9, 10, 14, 70, 90])) for i in range(25)}
+
+    def changed(item):
+        begin = draw.randrange(len(item))
+        out = [w for word in item[begin:begin + 14] for w in draw.choices([[word], [], [word, "a"], ["b"]], [12, 1, 1, 1])[0]]
+        return text(draw.randrange(6)) + out + text(draw.randrange(6))
+
+    docs = {i: changed(draw.choice(list(items.values()))) for i in range(150)} | {150: [], 151: text(300)}
+    want = {(d, i) for d, have in docs.items() for i, item in items.items() if near(have, item)}
+    assert any(len(items[i]) > 64 for _, i in want) and len(want) < len(docs) * len(items) / 2
+    docs_df = spark.createDataFrame([(d, " ".join(t)) for d, t in docs.items()] + [(None, " ".join(items["1"]))], "doc_id long, text string")
+    items_df = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id string, text string")
+    assert {tuple(r) for r in find_near_passages(docs_df, items_df).collect()} == want
+    assert find_near_passages(docs_df, items_df.limit(0)).collect() == []
