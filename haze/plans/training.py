@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haze.operators import training
+from haze.operators import grid, training
 from haze.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = training.make_sequences(apply_minmax(spark, data_dir), keep_positions=True)
     return training.chronological_split(windows).select(
         "station", "row_no", "window_index", "split")
+
+
+def regular_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's hours without gaps, and which of them can label a window."""
+    return grid.regular_hours(read_training_table(spark, data_dir))

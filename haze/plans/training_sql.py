@@ -87,3 +87,35 @@ SELECT station, row_no, window_index,
             WHEN window_index < floor(n_windows * 0.8) THEN 'validation'
             ELSE 'test' END AS split
 FROM numbered"""
+
+REGULAR_STATION_HOURS = f"""
+WITH {TRAINING_CTES.split("clean AS")[0]}
+hours AS (
+  SELECT DISTINCT ON (station, event_time) station, event_time,
+         {", ".join(f"CASE WHEN NOT isnan({f}) THEN {f} END AS {f}" for f in FEATURES)}
+  FROM rows WHERE station IS NOT NULL AND event_time IS NOT NULL
+  ORDER BY station, event_time, row_no DESC
+),
+sensors AS (
+  SELECT station, coalesce(bool_or(NOT isnan(co)), false) AS has_co FROM rows GROUP BY station
+),
+grid AS (
+  SELECT station, unnest(generate_series(min(event_time), max(event_time), INTERVAL 1 HOUR)) AS event_time
+  FROM hours GROUP BY station
+),
+filled AS (
+  SELECT g.station, g.event_time, has_co, h0.pm25 IS NOT NULL AS measured,
+         {", ".join(f"coalesce(h0.{f}, h1.{f}, h2.{f}, h3.{f}) AS {f}" for f in FEATURES)},
+         list_filter([{", ".join(f"CASE WHEN h0.{f} IS NULL AND coalesce(h1.{f}, h2.{f}, h3.{f}) IS NOT NULL THEN '{f}' END"
+                                 for f in FEATURES)}], lambda f: f IS NOT NULL) AS carried
+  FROM grid g JOIN sensors USING (station)
+  {" ".join(f"LEFT JOIN hours h{i} ON h{i}.station = g.station AND h{i}.event_time = g.event_time - INTERVAL {i} HOUR"
+            for i in range(4))}
+)
+SELECT station, event_time, co, temperature, humidity, pm25, carried,
+       measured AND count(*) FILTER (WHERE (co IS NOT NULL OR NOT has_co) AND temperature IS NOT NULL
+                                       AND humidity IS NOT NULL AND pm25 IS NOT NULL)
+         OVER (PARTITION BY station ORDER BY event_time
+               RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING) = 24 AS labels_window
+FROM filled
+"""

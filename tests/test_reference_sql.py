@@ -58,6 +58,7 @@ CASES = {
     "inverse_minmax": (training.inverse_minmax, training_sql.INVERSE_MINMAX),
     "make_sequences": (training.make_sequences, training_sql.MAKE_SEQUENCES),
     "chronological_split": (training.chronological_split, training_sql.CHRONOLOGICAL_SPLIT),
+    "regular_station_hours": (training.regular_station_hours, training_sql.REGULAR_STATION_HOURS),
 }
 
 
