@@ -247,3 +247,12 @@ FROM ({TO_POINTS})
 WHERE coalesce(pm25, pm10, co, temperature, humidity, aqi) IS NOT NULL
   AND city <> '' AND country <> '' AND NOT contains(city || country, chr(10))
   AND right(city, 1) <> chr(92) AND right(country, 1) <> chr(92)"""
+
+SILENT_LOCATIONS = f"""WITH {DECODED_CTES}, {_keyed('decoded')},
+heard AS (
+  SELECT k_country AS country, k_city AS city, broker_time AS last_heard,
+         lead(broker_time) OVER (PARTITION BY k_country, k_city ORDER BY broker_time) AS heard_again
+  FROM keyed
+)
+SELECT country, city, last_heard, last_heard + INTERVAL 24 HOUR AS silent_from, heard_again FROM heard
+WHERE coalesce(heard_again, (SELECT max(broker_time) FROM records)) > last_heard + INTERVAL 24 HOUR"""
