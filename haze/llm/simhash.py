@@ -10,6 +10,9 @@ Of three differing bits, at most one lies in one of the two halves. So each
 half's vector is a grid cell, and near fingerprints are in the same cell or in
 neighbours one step apart, for one half at least. Each pair found there is
 then verified by counting its differing bits.
+
+The joins merge sorted rows. Spark guesses the size of exploded rows from that
+of the stored ones, many times too low, and would broadcast them.
 """
 
 from __future__ import annotations
@@ -90,13 +93,13 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
         "bits").bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(3).cast("long"), 2 * i))).alias("rest")))
     masked = prints.select("bits", F.explode(segments).alias("s")).select("bits", "s.i", "s.rest")
     groups = masked.groupBy("i", "rest").agg(F.min("bits").alias("least"), F.max("bits").alias("most")).filter("least <> most")
-    inside = masked.join(groups, ["i", "rest"]).filter("bits <> least").select(
+    inside = masked.join(groups.hint("merge"), ["i", "rest"]).filter("bits <> least").select(
         F.col("bits").alias("a"), F.col("least").alias("b"))
     clusters = connected_components(inside)
-    tops = staged(prints.join(clusters.withColumnRenamed("node", "bits"), "bits", "left")
+    tops = staged(prints.join(clusters.withColumnRenamed("node", "bits").hint("merge"), "bits", "left")
                   .select("bits", F.coalesce("component", "bits").alias("top")), "clusters")
     own = _cells(tops, False)
-    other = own.select("half", "cell", F.col("bits").alias("bits2"), F.col("top").alias("top2"))
+    other = own.select("half", "cell", F.col("bits").alias("bits2"), F.col("top").alias("top2")).hint("merge")
     near = (F.col("top") != F.col("top2")) & (_differing("bits", "bits2") <= MAX_BITS)
     same = own.join(other, (own.half == other.half) & (own.cell == other.cell) & (own.bits < other.bits2) & near)
     step = _cells(tops, True)

@@ -2,6 +2,7 @@ import random
 
 import xxhash
 
+from haze.llm import simhash
 from haze.llm.components import connected_components
 from haze.llm.simhash import fingerprint, link_fingerprints, near_duplicates
 
@@ -59,6 +60,23 @@ def test_links_equal_comparison_of_all_pairs(spark):
     assert all(len(g) == 1 for g in groups.values()) and len(groups) == len(set(want.values()))
 
 
+def broadcasts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_the_search_for_links_broadcasts_nothing(spark, monkeypatch):
+    found = []
+
+    def recorded(links):
+        found.append(broadcasts(links))
+        return connected_components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", recorded)
+    prints = spark.range(500).selectExpr("xxhash64(id) AS bits")
+    assert link_fingerprints(prints).count() == 500
+    assert found == [0, 0]
+
+
 def test_documents_of_one_group_share_their_smallest_id(spark):
     base = " ".join(f"w{i}" for i in range(400))
     rows = [(9, base), (4, base), (12, base + " more"), (3, None), (8, " "), (1, "other text"), (1, "other text")]
