@@ -106,7 +106,7 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     beside = step.join(other, (step.half == other.half) & (step.cell == other.cell) & near)
     between = same.select("top", "top2").union(beside.select("top", "top2")).toDF("a", "b")
     joined = connected_components(between).withColumnRenamed("node", "top")
-    return tops.join(joined, "top", "left").select("bits", F.coalesce("component", "top").alias("component"))
+    return tops.join(joined.hint("merge"), "top", "left").select("bits", F.coalesce("component", "top").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -118,10 +118,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """
     prints = staged(fingerprints(docs, size), "fingerprints")
     nodes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    components = nodes.join(link_fingerprints(nodes.select("bits")), "bits")
+    components = nodes.join(link_fingerprints(nodes.select("bits")).hint("merge"), "bits")
     least = components.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = components.join(least, "component").select("bits", "component_id")
-    return prints.join(staged(named, "components"), "bits").select("doc_id", "bits", "component_id")
+    named = components.join(least.hint("merge"), "component").select("bits", "component_id")
+    return prints.join(staged(named, "components").hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

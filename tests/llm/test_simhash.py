@@ -2,9 +2,10 @@ import random
 
 import xxhash
 
-from haze.llm import simhash
+from haze.llm import components, simhash
 from haze.llm.components import connected_components
 from haze.llm.simhash import fingerprint, link_fingerprints, near_duplicates
+from haze.llm.tables import staged
 
 
 def roots(nodes, links):
@@ -77,6 +78,21 @@ def test_the_search_for_links_broadcasts_nothing(spark, monkeypatch):
     assert found == [0, 0]
 
 
+def test_grouping_broadcasts_nothing(spark, monkeypatch):
+    found = []
+
+    def recorded(df, name):
+        found.append(broadcasts(df))
+        return staged(df, name)
+
+    monkeypatch.setattr(simhash, "staged", recorded)
+    monkeypatch.setattr(components, "staged", recorded)
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(20)], "doc_id long, text string")
+    groups = near_duplicates(docs)
+    assert broadcasts(groups) == 0 and groups.count() == 20
+    assert len(found) > 8 and not any(found)
+
+
 def test_documents_of_one_group_share_their_smallest_id(spark):
     base = " ".join(f"w{i}" for i in range(400))
     rows = [(9, base), (4, base), (12, base + " more"), (3, None), (8, " "), (1, "other text"), (1, "other text")]
