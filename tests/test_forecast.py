@@ -60,6 +60,18 @@ def trained(spark):
     return windows, model
 
 
+def test_every_window_is_packed_into_one_shard(spark, trained):
+    windows, _ = trained
+    shards = forecast.pack_shards(windows, 5, seed=7)
+    assert len(shards.inputFiles()) >= 5
+    packed = [(np.frombuffer(r["x"], np.float32).reshape(-1, 96), np.frombuffer(r["y"], np.float32))
+              for r in shards.collect()]
+    assert len(packed) == 5
+    got = sorted((*x.tolist(), float(y)) for xs, ys in packed for x, y in zip(xs, ys, strict=True))
+    want = sorted((*np.float32(r["x"]).ravel().tolist(), float(np.float32(r["y"]))) for r in windows.collect())
+    assert got == want
+
+
 def test_model_beats_the_mean_predictor(spark, trained):
     windows, model = trained
     test = windows.filter(F.col("split") == "test")
