@@ -99,6 +99,16 @@ def test_saved_model_scores_the_same_whatever_the_partitioning(spark, trained):
     assert a == b
 
 
+def test_scores_do_not_depend_on_a_windows_place(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.uniform(0, 1, (24, 4)).tolist()) for i in range(600)]
+    model = forecast.Forecaster(theta=lstm.init_params(2), bounds={})
+    scores = [{r["row_no"]: r["prediction"] for r in forecast.predict_windows(
+        spark.createDataFrame(order, "row_no long, x array<array<double>>").coalesce(1), model).collect()}
+        for order in (rows, rows[::-1])]
+    assert scores[0] == scores[1]
+
+
 def test_least_squares_is_minimum_norm(spark, monkeypatch):
     monkeypatch.setattr(linear, "COMBINE_FANIN", 2)
     rng = np.random.default_rng(0)
