build_hourly_archive: parse each stored reply once

Symptom: Building the archive spent most of its time in the stage that reads the stored history replies.
Evidence: The optimizer copied the JSON parse of a reply into every filter and column that used its result; the plan of the merged history series held 41 parse calls.
Fix: The parse now feeds a generated row, which the optimizer does not copy, so each body is parsed once for its keys, its texts and its values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2715 -> 1634 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 114 -> 67 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 13143 -> 6134 s, shuffle 12.68 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 5.00 GB, longest task 435 -> 94 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 2554 -> 1395 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 116 -> 58 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -29,6 +29,8 @@ RECORD_FIELDS = ("pos", "record_time", "aqi", "pm25", "pm10", "co", "temperature
 DEFAULT_TEMPERATURE = 20.0
 DEFAULT_HUMIDITY = 50.0
 
+FETCH_FIELDS = ("fetch_id", "country", "city", "fetched_at", "latitude", "longitude", "status", "attempts")
+
 
 def _body_keys(body: Column) -> Column:
     return F.call_function("json_object_keys", body)
@@ -40,30 +42,31 @@ def split_responses(responses: DataFrame) -> DataFrame:
     Keeps the reply's coordinates, status, attempts and its ``data`` list
     (``items``: each record's JSON text and numbers) for the later per-reply steps.
     """
-    body = F.col("body")
-    # The top level as a map of raw JSON texts: null unless the body is an
-    # object. Bare NaN tokens are accepted, as the service's clients do.
+    # Only a reply with status 200 can be accepted, so no other body is parsed.
+    body = F.when(F.col("status") == 200, F.col("body"))
     # In brackets, so that text after the object makes the whole body invalid.
+    # Bare NaN tokens are accepted, as the service's clients do.
     listed = F.concat(F.lit("["), body, F.lit("]"))
-    tops = F.from_json(listed, "array<map<string,string>>")
-    top = F.when(F.size(tops) == 1, F.get(tops, F.lit(0)))
     items, values = (F.get(F.from_json(listed, f"array<struct<data: array<{kind}>>>"), F.lit(0))["data"]
                      for kind in ("string", "variant"))
     # Only the variant tells the number NaN from the text "NaN", and a record from a text that holds one.
     items = F.zip_with(items, values, lambda item, value: F.struct(
         F.when(F.schema_of_variant(value).startswith("OBJECT"), item).alias("text"),
         *[json_number(F.try_variant_get(value, f"$.{n}", "variant")).alias(n) for n in NUMBERS]))
+    # ``inline`` keeps the optimizer from copying the parse into every later use of its results.
+    parsed = F.array(F.struct(F.from_json(listed, "array<map<string,string>>").alias("tops"), items.alias("items")))
+    fetches = responses.dropDuplicates(["fetch_id"]).select(*FETCH_FIELDS, F.inline(parsed))
+    # The top level as a map of raw JSON texts: null unless the body is an object.
+    top = F.when(F.size("tops") == 1, F.get("tops", F.lit(0)))
     reason = (F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("unresolved"))
               .when(F.col("status").isNull(), F.lit("no_reply"))
               .when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
-              .when(body.isNull() | top.isNull(), F.lit("bad_body"))
-              .when(~F.map_contains_key(top, "data") | items.isNull(), F.lit("no_data"))
-              .when(F.size(items) == 0, F.lit("empty_data")))
-    fetches = responses.dropDuplicates(["fetch_id"])
+              .when(top.isNull(), F.lit("bad_body"))
+              .when(~F.map_contains_key(top, "data") | F.col("items").isNull(), F.lit("no_data"))
+              .when(F.size("items") == 0, F.lit("empty_data")))
     return fetches.select(
-        "fetch_id", "country", "city", "fetched_at", "latitude", "longitude", "status",
-        "attempts", reason.alias("reject_reason"),
-        F.when(reason.isNull(), items).alias("items"),
+        *FETCH_FIELDS, reason.alias("reject_reason"),
+        F.when(reason.isNull(), F.col("items")).alias("items"),
     ).withColumn("accepted", F.col("reject_reason").isNull())
 
 

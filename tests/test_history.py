@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -142,3 +143,34 @@ def test_check_columns_and_outcomes(spark, any_dir):
     keyed = [r for r in reps.values() if brute.location_key(r)]
     assert sum(g["fetches"] for g in outcomes) == len(keyed)
     assert sum(g["attempts"] for g in outcomes) == sum(r["attempts"] for r in keyed)
+
+
+REPLY = ("fetch_id long, country string, city string, latitude double, longitude double, "
+         "fetched_at timestamp, status int, attempts int, body string, error string")
+
+
+def test_bodies_are_parsed_once(spark):
+    accepted = history.split_responses(spark.createDataFrame([], REPLY)).filter("accepted")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    # The body's keys, and its list as texts and as typed values.
+    assert plan.count("from_json(") == 3
+
+
+def test_series_of_odd_replies(spark):
+    # Made-up replies: blank and missing places, a fetch stored twice, bodies that are no reply.
+    hour = dt.datetime(2024, 1, 1)
+    good = '{"data": [null, 7, {"ts": "0"}, {"ts": 3600, "aqi": 5, "pm25": NaN, "co": "1"}, {"ts": 3600, "aqi": 6}]}'
+    cases = [(1, "In", " Delhi", 200, good), (1, "In", " Delhi", 200, good), (2, None, "delhi", 200, good),
+             (3, "in", " \t", 200, good), (4, "in", "delhi", 500, good), (5, "in", "delhi", 200, None),
+             (6, "in", "delhi", 200, good + " {}"), (7, "in", "delhi", None, good), (8, "in", "delhi", 200, "[]")]
+    df = spark.createDataFrame([(f, country, city, 1.0, 1.0, hour, status, 1, body, None)
+                                for f, country, city, status, body in cases], REPLY)
+    split = history.split_responses(df)
+    assert {r["fetch_id"]: r["reject_reason"] for r in split.collect()} == {
+        1: None, 2: None, 3: None, 4: "http_500", 5: "bad_body", 6: "bad_body", 7: "no_reply", 8: "bad_body"}
+    accepted = history.accepted_responses(split)
+    assert history.explode_history(accepted).count() == 15
+    [row] = history.merge_history_series(accepted).collect()
+    assert (row["country"], row["city"], row["fetch_id"], row["pos"], row["aqi"], row["co"]) == ("in", "delhi", 1, 3, 5, None)
+    assert row["record_time"] == dt.datetime(1970, 1, 1, 1) and math.isnan(row["pm25"])
+    assert history.merge_history_series(accepted.filter("fetch_id > 1")).count() == 0
