merge_history_series: turn reply records into rows before parsing them

Symptom: Merging the history replies used most of its CPU time on their records, even with each body parsed once.
Evidence: Spark's own filter for empty lists repeated the parse of every record, fields that the series does not keep were read as well, and a place's name was normalised for each record instead of each reply.
Fix: List elements become rows first and are parsed as plain columns, so unused fields are dropped; names are normalised once per reply.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1763 -> 440 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 120 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8492 -> 1804 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 396 -> 93 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 1609 -> 612 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 117 -> 29 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -77,32 +77,37 @@ def write_split(split: DataFrame, out: str) -> None:
 
 
 def accepted_responses(split: DataFrame) -> DataFrame:
-    """Accepted replies with their records parsed into ``records`` (array of structs)."""
-    return split.filter("accepted").withColumn("records", parse_records(F.col("items"))) \
-        .drop("items")
+    """Accepted replies with their list elements (``items``), also parsed into ``records`` (array of structs)."""
+    return split.filter("accepted").withColumn("records", parse_records(F.col("items")))
 
 
-def parse_records(items: Column) -> Column:
-    """Turn each list element into a record struct with its position.
+def record_fields(item: Column, pos: Column) -> list[Column]:
+    """The fields of one list element, RECORD_FIELDS.
 
     A field of the wrong JSON type is null; an element that is not an object
     gives null fields and an empty ``present``.
     """
-    def one(item, pos):
-        keys = F.coalesce(_body_keys(item["text"]), F.array().cast("array<string>"))
-        return F.struct(
-            pos.cast("int").alias("pos"),
+    keys = F.coalesce(_body_keys(item["text"]), F.array().cast("array<string>"))
+    return [pos.cast("int").alias("pos"),
             timestamp_from_seconds(item["ts"]).alias("record_time"),
             F.from_json(item["text"], "aqi int")["aqi"].alias("aqi"),
             *[item[m].alias(m) for m in RECORD_MEASURES],
-            F.array_sort(keys).alias("present"))
-    return F.transform(items, one)
+            F.array_sort(keys).alias("present")]
+
+
+def parse_records(items: Column) -> Column:
+    """Turn each list element into a record struct with its position."""
+    return F.transform(items, lambda item, pos: F.struct(*record_fields(item, pos)))
 
 
 def explode_history(accepted: DataFrame) -> DataFrame:
-    """One row per record of each accepted reply, keeping list position."""
-    return accepted.select("fetch_id", *LOCATION, "latitude", "longitude", "fetched_at",
-                           F.inline("records"))
+    """One row per record of each accepted reply, keeping list position.
+
+    Elements become rows before they are parsed, so only the fields that are used later cost anything.
+    """
+    reply = ("fetch_id", *LOCATION, "latitude", "longitude", "fetched_at")
+    elements = accepted.select(*reply, F.posexplode("items").alias("pos", "item"))
+    return elements.select(*reply, *record_fields(F.col("item"), F.col("pos")))
 
 
 def attach_coordinates(history: DataFrame) -> DataFrame:
@@ -254,8 +259,7 @@ def merge_history_series(accepted: DataFrame) -> DataFrame:
     position. Records are reduced with a max-by aggregate that combines on the
     map side, so overlapping replies of a busy location are merged in parallel.
     """
-    history = with_location_key(explode_history(accepted)).filter(
-        F.col("record_time").isNotNull())
+    history = explode_history(with_location_key(accepted)).filter(F.col("record_time").isNotNull())
     return merge_series(history)
 
 
@@ -276,8 +280,7 @@ SERIES_COLUMNS = ("country", "city", "record_time", *SERIES_FIELDS)
 
 def series_rows(accepted: DataFrame) -> DataFrame:
     """Hourly records of accepted replies, keyed by place and hour, with the UTC date of the hour."""
-    history = with_location_key(explode_history(accepted)).filter(
-        F.col("record_time").isNotNull())
+    history = explode_history(with_location_key(accepted)).filter(F.col("record_time").isNotNull())
     return history.select(*LOCATION, "record_time", *SERIES_FIELDS, "fetched_at",
                           utc_date(F.col("record_time")).alias("date"))
 

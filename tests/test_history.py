@@ -150,10 +150,10 @@ REPLY = ("fetch_id long, country string, city string, latitude double, longitude
 
 
 def test_bodies_are_parsed_once(spark):
-    accepted = history.split_responses(spark.createDataFrame([], REPLY)).filter("accepted")
-    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
-    # The body's keys, and its list as texts and as typed values.
-    assert plan.count("from_json(") == 3
+    accepted = history.accepted_responses(history.split_responses(spark.createDataFrame([], REPLY)))
+    plan = history.series_rows(accepted)._jdf.queryExecution().optimizedPlan().toString()
+    # The body's keys, its list as texts and as typed values, and each record's AQI.
+    assert plan.count("from_json(") == 4
 
 
 def test_series_of_odd_replies(spark):
