@@ -1,9 +1,11 @@
+import datetime
 import math
 
 from pyspark.sql import functions as F
 
 from haze.operators import readings
 from haze.plans import readings as jobs
+from haze.sources.topic import MESSAGE_SCHEMA
 from tests import brute
 
 
@@ -99,3 +101,21 @@ def test_encode_round_trips(spark, any_dir):
             assert _same(b[f], r[f]), (f, b[f], r[f])
     nan_value = [v for v in (x["value"] for x in encoded.collect()) if b"NaN" in v]
     assert all(b'"NaN"' not in v for v in nan_value)
+
+
+def test_dedupe_decodes_after_the_last_shuffle(spark, small_dir):
+    plan = jobs.dedupe_redelivered_readings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # Plans list the last step first.
+    assert plan.count("from_json(") == 1 and plan.index("from_json(") < plan.index("Exchange ")
+
+
+def test_dedupe_odd_records(spark):
+    # Made-up records: a payload sent again, a record stored twice, alike payloads, no payload, broken text.
+    early, late = (datetime.datetime(2024, 1, 1, h) for h in (1, 2))
+    a, b, broken = b'{"aqi": 1}', b'{"aqi":  1}', b'{"aqi'
+    rows = [(0, 5, late, a), (1, 9, early, a), (1, 9, early, a), (0, 6, late, b), (0, 7, late, None), (0, 8, late, b""),
+            (0, 9, late, broken)]
+    df = spark.createDataFrame([(None, v, "t", p, o, t, 0) for p, o, t, v in rows], MESSAGE_SCHEMA)
+    for records in (readings.sent_records(df), readings.decode_records(df)):
+        got = {(r["partition"], r["offset"]): (r["aqi"], r["copies"]) for r in readings.dedupe_redelivered(records).collect()}
+        assert got == {(1, 9): (1, 2), (0, 6): (1, 1), (0, 9): (None, 1)}
